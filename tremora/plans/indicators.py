@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tremora import schemas
 from tremora.operators import panel, validation
 from tremora.plans import inputs
+from tremora.sources.csv import csv_scan_strings
 from tremora.sources.staging import stage_read, stage_write
 from tremora.workspace import run_folder
 
@@ -75,6 +76,17 @@ def tourism_by_country(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(d)
 
 
+def read_tourism_csv(spark: SparkSession, path: str, first: int = panel.FIRST_YEAR, last: int = panel.LAST_YEAR) -> DataFrame:
+    """A wide tourism CSV file: ``country_name`` and the year columns as doubles.
+
+    Every column is read as text (no inference pass) and the year columns are
+    then cast, so large counts come back exactly.
+    """
+    years = panel.year_columns(first, last)
+    wide = csv_scan_strings(spark, path)
+    return panel.cast_columns(wide.select("country_name", *years), years)
+
+
 def arrivals_long(spark: SparkSession, root: str) -> DataFrame:
     return panel.arrivals_long(inputs.arrivals(spark, root))
 

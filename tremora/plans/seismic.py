@@ -55,6 +55,14 @@ def seismic_by_country(spark: SparkSession, root: str) -> DataFrame:
     return seismic.combine_stats(*read_seismic_stage(spark, stage))
 
 
+def stage_read_back(spark: SparkSession, root: str) -> DataFrame:
+    """The seismic result staged as a folder of UTF-8 CSV part files and read back
+    with its declared types."""
+    target = f"{run_folder(spark, 'stage-read-back')}/seismic_by_country"
+    stage_write(seismic_by_country(spark, root), target, "csv")
+    return stage_read(spark, target, schemas.SEISMIC_BY_COUNTRY, "csv")
+
+
 def seismic_stats(spark: SparkSession, root: str) -> DataFrame:
     """The same statistics straight from the aggregation, without staging."""
     return seismic.yearly_stats(seismic.attributed_events(*_inputs(spark, root)), KEYS)

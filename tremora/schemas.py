@@ -78,3 +78,21 @@ STAGED = {
     "arrivals": ARRIVALS,
     "departures": DEPARTURES,
 }
+
+# A social status as the platform delivers it.
+STATUS = T.StructType([
+    T.StructField("status_id", L), T.StructField("created_at", T.TimestampType()),
+    T.StructField("text", S), T.StructField("truncated", T.BooleanType()),
+    T.StructField("extended_tweet", _struct(("full_text", S))),
+    T.StructField("user", _struct(("id", L), ("screen_name", S), ("followers_count", L))),
+    T.StructField("lang", S), T.StructField("hashtags", T.ArrayType(S)),
+])
+
+# A message published to a file topic: the envelope's key, value and time, plus
+# the status it came from.
+TOPIC_MESSAGE = _struct(
+    ("key", T.BinaryType()), ("value", T.BinaryType()), ("topic", S),
+    ("timestamp", T.TimestampType()), ("status_id", L), ("text", S), ("user", S),
+)
+
+WINDOW_COUNT = _struct(("window_start", T.TimestampType()), ("window_end", T.TimestampType()))
