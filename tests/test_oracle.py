@@ -1,0 +1,61 @@
+"""Jobs against their DuckDB statements, on the regular and the odd tables."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+import os
+
+import pytest
+
+from tests.conftest import DATA_DIR, assert_same_rows, data_root, oracle_connection
+from tremora.plans import catalog, curated, indicators, posts, seismic, streams
+
+CASES = [
+    (seismic.country_attribution, seismic.COUNTRY_ATTRIBUTION_SQL),
+    (seismic.state_attribution, seismic.STATE_ATTRIBUTION_SQL),
+    (seismic.event_attribution, seismic.EVENT_ATTRIBUTION_SQL),
+    (seismic.event_attribution_distinct, seismic.EVENT_ATTRIBUTION_DISTINCT_SQL),
+    (seismic.unattributed_events, seismic.UNATTRIBUTED_EVENTS_SQL),
+    (seismic.multi_country_events, seismic.MULTI_COUNTRY_EVENTS_SQL),
+    (seismic.quakes_by_state_year, seismic.QUAKES_BY_STATE_YEAR_SQL),
+    (seismic.state_dimension, seismic.STATE_DIMENSION_SQL),
+    (seismic.seismic_by_country, seismic.SEISMIC_BY_COUNTRY_SQL),
+    (seismic.stage_read_back, seismic.SEISMIC_BY_COUNTRY_SQL),
+    (seismic.quake_count_avg_mag, seismic.QUAKE_COUNT_AVG_MAG_SQL),
+    (seismic.strong_quake_count, seismic.STRONG_QUAKE_COUNT_SQL),
+    (seismic.top_quake_countries_by_year, seismic.TOP_QUAKE_COUNTRIES_BY_YEAR_SQL),
+    (seismic.events_since_1995, seismic.EVENTS_SINCE_1995_SQL),
+    (seismic.magnitude_parse, seismic.MAGNITUDE_PARSE_SQL),
+    (seismic.strong_events, seismic.STRONG_EVENTS_SQL),
+    (indicators.demographics_by_country, indicators.DEMOGRAPHICS_BY_COUNTRY_SQL),
+    (indicators.birth_death_rates, indicators.BIRTH_DEATH_RATES_SQL),
+    (indicators.net_migration, indicators.NET_MIGRATION_SQL),
+    (indicators.arrivals_long, indicators.ARRIVALS_LONG_SQL),
+    (indicators.departures_long, indicators.DEPARTURES_LONG_SQL),
+    (indicators.tourism_by_country, indicators.TOURISM_BY_COUNTRY_SQL),
+    (indicators.panel_duplicate_keys, indicators.PANEL_DUPLICATE_KEYS_SQL),
+    (indicators.country_name_mismatches, indicators.COUNTRY_NAME_MISMATCHES_SQL),
+    (curated.curated_country_year, curated.CURATED_COUNTRY_YEAR_SQL),
+    (curated.curated_from_staged, curated.CURATED_FROM_STAGED_SQL),
+    (curated.curated_country_year_left, curated.CURATED_COUNTRY_YEAR_LEFT_SQL),
+    (curated.curated_preview, curated.CURATED_PREVIEW_SQL),
+    (posts.account_allowlist, posts.ACCOUNT_ALLOWLIST_SQL),
+    (posts.status_full_text, posts.STATUS_FULL_TEXT_SQL),
+    (posts.status_track_filter, posts.STATUS_TRACK_FILTER_SQL),
+    (catalog.catalog_projection, catalog.CATALOG_PROJECTION_SQL),
+    (catalog.catalog_latest_version, catalog.CATALOG_LATEST_VERSION_SQL),
+    (streams.message_window_count, streams.MESSAGE_WINDOW_COUNT_SQL),
+]
+
+ROOTS = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(DATA_DIR, "odd")) else [])
+
+
+@pytest.mark.parametrize("root", ROOTS)
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql(spark, root, job, sql):
+    folder = data_root(root)
+    with contextlib.redirect_stdout(io.StringIO()):
+        actual = job(spark, folder).collect()
+    expected = oracle_connection(folder).execute(sql).fetchall()
+    assert_same_rows(actual, expected)

@@ -40,6 +40,17 @@ def regex_literal(c: Column) -> Column:
 WORD_CHAR = r"[\p{L}\p{N}]"
 
 
+def word_pattern(term: Column) -> Column:
+    """A Java regex for ``term`` with no letter or digit (any script) on either side."""
+    return F.concat(F.lit(f"(?<!{WORD_CHAR})"), regex_literal(term), F.lit(f"(?!{WORD_CHAR})"))
+
+
+def mask_words(text: Column, terms: Column, mask: str = "\u0001") -> Column:
+    """``text`` with every whole-word occurrence of each string in the array ``terms``
+    replaced by ``mask``, a character that is neither letter nor digit."""
+    return F.aggregate(terms, text, lambda acc, t: F.regexp_replace(acc, word_pattern(t), F.lit(mask)))
+
+
 def occurs_as_word(text: Column, term: Column, not_after: str | None = None) -> Column:
     """``term`` occurs in ``text`` with no letter or digit (any script) on either side.
 

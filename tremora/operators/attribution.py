@@ -15,7 +15,9 @@ State rules:
   is not exactly the name (a bare name, or a name followed by a comma, is missed).
 
 ``whole_word=True`` is the opt-in correction: codes and names match only with no
-letter or digit on either side, and the ``NE`` of a ``km NE `` bearing is not a code.
+letter or digit on either side, the ``NE`` of a ``km NE `` bearing is not a code,
+and a name found only inside a longer matching state name (``Virginia`` inside
+``West Virginia``) does not count unless it also stands alone.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremora.functions.text import occurs_as_word, strip_spaces
+from tremora.functions.text import mask_words, occurs_as_word, strip_spaces
 from tremora.operators.dimension import DEFAULT_BROADCAST_ROWS, occurrence_join
 
 UNITED_STATES = "United States"
@@ -57,13 +59,28 @@ def state_condition(place: Column, code: Column, name: Column, marker: str = BEA
     return code_hit | name_hit
 
 
-def state_condition_whole_word(place: Column, code: Column, name: Column) -> Column:
-    """Whole-word code or name; the ``NE`` of a ``km NE `` bearing is not a code."""
+def state_condition_whole_word(place: Column, code: Column, name: Column, longer_names: Column) -> Column:
+    """Whole-word code or name; the ``NE`` of a ``km NE `` bearing is not a code, and
+    occurrences of the name inside ``longer_names`` (other state names holding it)
+    are masked first."""
     bearing = BEARING_MARKER.strip().split()[-1]
     code_word = F.when(code == F.lit(bearing), occurs_as_word(place, code, not_after="km ")).otherwise(
         occurs_as_word(place, code)
     )
-    return code_word | occurs_as_word(place, name)
+    name_word = occurs_as_word(place, name) & occurs_as_word(mask_words(place, longer_names), name)
+    return code_word | name_word
+
+
+def with_longer_names(dim: DataFrame, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Adds ``longer_names``: the other state names that contain this state's name."""
+    holders = dim.select(F.col("state_name").alias("holder"))
+    inner = dim.select(F.col("state_name").alias("inner"))
+    cond = F.col("holder").contains(F.col("inner")) & (F.col("holder") != F.col("inner"))
+    pairs = occurrence_join(holders, "holder", inner, ["inner"], cond, max_broadcast_rows=max_broadcast_rows)
+    lists = pairs.groupBy("inner").agg(F.collect_set("holder").alias("longer_names"))
+    return dim.join(lists, dim.state_name == lists.inner, "left").select(
+        *dim.columns, F.coalesce(F.col("longer_names"), F.array().cast("array<string>")).alias("longer_names")
+    )
 
 
 def country_matches(
@@ -85,11 +102,15 @@ def state_matches(
     A state hit by both rules gives one row.
     """
     dim = state_dimension(states)
-    rule = state_condition_whole_word if whole_word else state_condition
-    cond = rule(F.col("place"), F.col("state_code"), F.col("state_name"))
+    if whole_word:
+        dim = with_longer_names(dim, max_broadcast_rows)
+        cond = state_condition_whole_word(F.col("place"), F.col("state_code"), F.col("state_name"),
+                                          F.col("longer_names"))
+    else:
+        cond = state_condition(F.col("place"), F.col("state_code"), F.col("state_name"))
     joined = occurrence_join(events, "place", dim, ["state_code", "state_name"], cond,
                              max_broadcast_rows=max_broadcast_rows)
-    return joined.withColumn("country_name", F.lit(UNITED_STATES))
+    return joined.drop("longer_names").withColumn("country_name", F.lit(UNITED_STATES))
 
 
 def attribution_union(by_country: DataFrame, by_state: DataFrame, columns: list[str]) -> DataFrame:
