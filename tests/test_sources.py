@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import codecs
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from tremora import schemas
 from tremora.sources.csv import csv_scan_declared, csv_scan_inferred, csv_scan_strings
 from tremora.sources.snapshot import publish_snapshot, read_snapshot
+from tremora.sources.splittable import read_csv_records
 from tremora.sources.staging import stage_read, stage_write
 from tremora.workspace import run_folder
 
@@ -87,3 +89,32 @@ def test_snapshot_replaces_collection(spark):
     publish_snapshot(spark.createDataFrame([("A", 1, 1), ("B", None, 2)], s), target)
     publish_snapshot(spark.createDataFrame([("C", 3, None)], s), target)
     assert [tuple(r) for r in read_snapshot(spark, target, s).collect()] == [("C", 3, None)]
+
+
+def test_splittable_reader_equals_single_task_reader(spark):
+    rng = random.Random(7)
+    # Records made up for the test: marked letters, quoted commas, doubled quotes and
+    # line breaks (LF and CRLF) inside quoted fields, across many small splits.
+    words = ["Šibenik", "Łódź", "a,b", 'say "hi"', "x\ny", "p\r\nq", " pad ", "", "plain"]
+    lines = ["id_num,name,note"]
+    for i in range(3000):
+        cells = []
+        for _ in range(2):
+            w = rng.choice(words)
+            cells.append('"' + w.replace('"', '""') + '"' if any(c in w for c in ',"\n\r ') or w == "" else w)
+        lines.append(f"{i}," + ",".join(cells))
+    path = _local(run_folder(spark, "test-split")) + "/big.csv"
+    _write_cp1250(path, "\n".join(lines) + "\n")
+    schema = schemas._struct(("id_num", schemas.L), ("name", schemas.S), ("note", schemas.S))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        split_rows = read_csv_records(spark, path, schema).collect()
+        n_splits = spark.read.text(path).rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    single = csv_scan_declared(spark, path, schema).collect()
+    assert n_splits > 10
+    assert len(split_rows) == 3000
+    key = lambda r: r.id_num
+    assert sorted(split_rows, key=key) == sorted(single, key=key)

@@ -8,10 +8,11 @@ from tremora.sources.csv import (
     csv_scan_strings,
     enable_legacy_charsets,
 )
+from tremora.sources.splittable import read_csv_records
 from tremora.sources.staging import stage_read, stage_write
 from tremora.sources.snapshot import publish_snapshot, read_snapshot
 
 __all__ = [
     "csv_scan_declared", "csv_scan_inferred", "csv_scan_strings", "enable_legacy_charsets",
-    "publish_snapshot", "read_snapshot", "read_table", "stage_read", "stage_write",
+    "publish_snapshot", "read_csv_records", "read_snapshot", "read_table", "stage_read", "stage_write",
 ]
