@@ -45,23 +45,9 @@ def above_float(c: Column, threshold: float) -> Column:
     return F.coalesce(parse_float(c) > F.lit(threshold), F.lit(False))
 
 
-def exact_mean_parts(c: Column) -> list[Column]:
-    """Aggregates whose combination by ``exact_mean`` is the mean of numeric values.
-
-    Values that fit DECIMAL(20,10) are summed exactly; any others (huge
-    exponents) are summed as doubles.
-    """
-    exact = parse_exact(c)
-    dbl = parse_double(c)
-    return [
-        F.sum(exact).alias("_sum_exact"),
-        F.sum(F.when(exact.isNull(), dbl)).alias("_sum_rest"),
-        F.count(dbl).alias("_n_numeric"),
-    ]
-
-
 def exact_mean(prefix: str = "") -> Column:
-    """Mean from the columns made by ``exact_mean_parts``; NULL when none is numeric."""
+    """Mean from ``_sum_exact`` (exact sum of values fitting DECIMAL(20,10)),
+    ``_sum_rest`` (double sum of the others) and ``_n_numeric``; NULL when none is numeric."""
     total = F.coalesce(F.col(prefix + "_sum_exact").cast("double"), F.lit(0.0)) + F.coalesce(
         F.col(prefix + "_sum_rest"), F.lit(0.0)
     )

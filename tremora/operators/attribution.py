@@ -118,15 +118,44 @@ def attribution_union(by_country: DataFrame, by_state: DataFrame, columns: list[
     return by_country.select(*columns).unionByName(by_state.select(*columns))
 
 
+def attribution_dimension(countries: DataFrame, states: DataFrame) -> DataFrame:
+    """Countries and states in one small table: ``_kind``, the name to look for
+    (``_needle``), the state code (``_code``) and the attributed ``country_name``."""
+    c = country_dimension(countries).select(
+        F.lit("country").alias("_kind"), F.col("country_name").alias("_needle"),
+        F.lit(None).cast("string").alias("_code"), "country_name",
+    )
+    s = state_dimension(states).select(
+        F.lit("state").alias("_kind"), F.col("state_name").alias("_needle"), F.col("state_code").alias("_code"),
+        F.lit(UNITED_STATES).alias("country_name"),
+    )
+    return c.unionByName(s)
+
+
 def attributed(
     events: DataFrame, countries: DataFrame, states: DataFrame, columns: list[str],
-    whole_word: bool = False,
+    whole_word: bool = False, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """All attributions of ``events``: ``columns`` of the event plus ``country_name``."""
+    """All attributions of ``events``: ``columns`` of the event plus ``country_name``,
+    one row per country match and one per state match, duplicates kept.
+
+    Countries and states form one broadcast dimension, so the events are scanned
+    and joined once.
+    """
     keep = [c for c in columns if c != "country_name"] + ["country_name"]
-    return attribution_union(
-        country_matches(events, countries), state_matches(events, states, whole_word), keep
-    )
+    if whole_word:
+        return attribution_union(
+            country_matches(events, countries, max_broadcast_rows),
+            state_matches(events, states, True, max_broadcast_rows), keep,
+        )
+    place = F.col("place")
+    cond = F.when(
+        F.col("_kind") == F.lit("country"), country_condition(place, F.col("_needle"))
+    ).otherwise(state_condition(place, F.col("_code"), F.col("_needle")))
+    dim = attribution_dimension(countries, states)
+    joined = occurrence_join(events, "place", dim, ["_needle", "_code"], cond,
+                             max_broadcast_rows=max_broadcast_rows)
+    return joined.select(*keep)
 
 
 def unattributed(events: DataFrame, countries: DataFrame, states: DataFrame, key: str = "id_num") -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremora.functions.numbers import above_float, exact_mean, exact_mean_parts, parse_double, parse_float
+from tremora.functions.numbers import above_float, exact_mean, parse_double, parse_exact, parse_float
 from tremora.functions.timeparse import after_cut, event_year
 from tremora.operators import attribution
 
@@ -33,24 +33,58 @@ def counted_events(catalog: DataFrame, since: str = SINCE) -> DataFrame:
     return with_magnitude(events_since(catalog, since)).select("id_num", "time", "mag", "place")
 
 
+MAGNITUDE_PARTS = ["_mag_exact", "_mag_rest", "_mag_numeric", "_mag_strong"]
+
+
+def with_magnitude_parts(events: DataFrame, threshold: float = STRONG_MAGNITUDE) -> DataFrame:
+    """Adds the parsed magnitude once per record, before attribution multiplies rows:
+    the exact decimal, a double for values too large for it, whether the text is
+    numeric, and whether it is a strong quake."""
+    mag = F.col("mag")
+    exact = parse_exact(mag)
+    dbl = parse_double(mag)
+    return events.select(
+        "*",
+        exact.alias("_mag_exact"),
+        F.when(exact.isNull(), dbl).alias("_mag_rest"),
+        dbl.isNotNull().alias("_mag_numeric"),
+        above_float(mag, threshold).alias("_mag_strong"),
+    )
+
+
 def attributed_events(
     catalog: DataFrame, countries: DataFrame, states: DataFrame, since: str = SINCE,
-    whole_word: bool = False,
+    whole_word: bool = False, with_parts: bool = False,
 ) -> DataFrame:
-    """Attributions of counted records: ``id_num, country_name, year, mag``."""
-    events = counted_events(catalog, since)
-    rows = attribution.attributed(events, countries, states, ["id_num", "time", "mag"], whole_word)
-    return rows.select("id_num", "country_name", event_year(F.col("time")).alias("year"), "mag")
+    """Attributions of counted records: ``id_num, country_name, year, mag`` (plus the
+    parsed magnitude columns when ``with_parts``). Time and magnitude are parsed
+    once per record, before the join."""
+    events = counted_events(catalog, since).select(
+        "id_num", "place", "mag", event_year(F.col("time")).alias("year")
+    )
+    extra = []
+    if with_parts:
+        events = with_magnitude_parts(events)
+        extra = MAGNITUDE_PARTS
+    rows = attribution.attributed(events, countries, states, ["id_num", "year", "mag", *extra], whole_word)
+    return rows.select("id_num", "country_name", "year", "mag", *extra)
 
 
 def yearly_stats(rows: DataFrame, keys: list[str], threshold: float = STRONG_MAGNITUDE) -> DataFrame:
     """Per group: ``num_quakes`` (all rows), ``avg_mag`` (mean of numeric mags, NULL
-    if none) and ``num_quakes_high_mag`` (mags above ``threshold`` as 32-bit floats)."""
-    mag = F.col("mag")
+    if none) and ``num_quakes_high_mag`` (mags above ``threshold`` as 32-bit floats).
+
+    Rows may carry the columns of ``with_magnitude_parts`` already; otherwise they
+    are derived from ``mag`` here.
+    """
+    if not set(MAGNITUDE_PARTS) <= set(rows.columns):
+        rows = with_magnitude_parts(rows, threshold)
     agg = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("num_quakes"),
-        *exact_mean_parts(mag),
-        F.count_if(above_float(mag, threshold)).alias("num_quakes_high_mag"),
+        F.sum("_mag_exact").alias("_sum_exact"),
+        F.sum("_mag_rest").alias("_sum_rest"),
+        F.count_if(F.col("_mag_numeric")).alias("_n_numeric"),
+        F.count_if(F.col("_mag_strong")).alias("num_quakes_high_mag"),
     )
     return agg.select(*keys, "num_quakes", exact_mean().alias("avg_mag"), "num_quakes_high_mag")
 

@@ -29,7 +29,7 @@ def run_seismic_job(
     Both come from one aggregation over the attributed rows; its small result
     (countries times years) is cached for the two writes and then released.
     """
-    stats = seismic.yearly_stats(seismic.attributed_events(catalog, countries, states), KEYS).persist()
+    stats = seismic.yearly_stats(seismic.attributed_events(catalog, countries, states, with_parts=True), KEYS).persist()
     try:
         stage_write(seismic.quake_count_avg_mag(stats), f"{stage_root}/num_quakes_avg_mag", format, mode)
         stage_write(seismic.strong_quake_count(stats), f"{stage_root}/num_quakes_high_mag", format, mode)
@@ -65,7 +65,7 @@ def stage_read_back(spark: SparkSession, root: str) -> DataFrame:
 
 def seismic_stats(spark: SparkSession, root: str) -> DataFrame:
     """The same statistics straight from the aggregation, without staging."""
-    return seismic.yearly_stats(seismic.attributed_events(*_inputs(spark, root)), KEYS)
+    return seismic.yearly_stats(seismic.attributed_events(*_inputs(spark, root), with_parts=True), KEYS)
 
 
 def quake_count_avg_mag(spark: SparkSession, root: str) -> DataFrame:
@@ -128,10 +128,9 @@ def multi_country_events(spark: SparkSession, root: str) -> DataFrame:
 
 def quakes_by_state_year(spark: SparkSession, root: str) -> DataFrame:
     """Yearly statistics per US state, before states fold into the country."""
-    events = seismic.counted_events(inputs.catalog(spark, root))
-    rows = attribution.state_matches(events, inputs.states(spark, root)).select(
-        "state_name", event_year(F.col("time")).alias("year"), "mag"
-    )
+    events = seismic.with_magnitude_parts(seismic.counted_events(inputs.catalog(spark, root)).select(
+        "place", "mag", event_year(F.col("time")).alias("year")))
+    rows = attribution.state_matches(events, inputs.states(spark, root))
     return seismic.yearly_stats(rows, ["state_name", "year"])
 
 
