@@ -21,6 +21,19 @@ DEFAULT_BROADCAST_ROWS = 100_000
 GRAM = 2
 
 
+def spread(facts: DataFrame) -> DataFrame:
+    """``facts`` spread round-robin over the cluster's cores when its scan yields
+    fewer partitions than that (a small file of one row group is one task).
+
+    Testing every fact row against every dimension row is CPU work; a large input
+    already has many partitions and is left as it is, so no shuffle is added.
+    """
+    if facts.isStreaming:
+        return facts
+    cores = facts.sparkSession.sparkContext.defaultParallelism
+    return facts.repartition(cores) if facts.rdd.getNumPartitions() < cores else facts
+
+
 def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows (counts at most ``max_rows + 1``)."""
     return dim.limit(max_rows + 1).count() <= max_rows
@@ -74,7 +87,7 @@ def occurrence_join(
     large to broadcast needs ``key``, a column identifying fact rows.
     """
     if fits_broadcast(dim, max_broadcast_rows):
-        return facts.join(F.broadcast(dim), condition, how)
+        return spread(facts).join(F.broadcast(dim), condition, how)
     pairs = _gram_candidates(facts, text, dim, needles).where(condition)
     if how == "inner":
         return pairs
