@@ -3,6 +3,7 @@ brute-force Python statement of its rule."""
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from collections import Counter
 
@@ -12,6 +13,7 @@ from tests.conftest import data_root
 from tremora.operators import attribution
 from tremora.operators.dimension import occurrence_join
 from tremora.plans import inputs
+from tremora.plans import seismic as jobs
 
 COUNTRIES = ["Japan", "Niger", "Nigeria", "Mexico", "Georgia", "United States"]
 STATES = [(" California ", " CA "), ("Nebraska", "NE"), ("Alaska ", "AK"), ("Virginia", "VA"),
@@ -172,3 +174,33 @@ def test_real_tables_use_broadcast_nested_loop(spark):
     assert "BroadcastNestedLoopJoin" in plan
     assert "CartesianProduct" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_corrected_yearly_stats_match_python(spark, small):
+    cat = {r.id_num: r for r in inputs.catalog(spark, small).collect()}
+    pairs = {(r.id_num, r.country_name) for r in jobs.country_attribution(spark, small).collect()}
+    pairs |= {(r.id_num, "United States") for r in jobs.state_attribution_whole_word(spark, small).collect()}
+    groups = {}
+    for id_num, country in pairs:
+        r = cat[id_num]
+        if r.time is None or not r.time > "1995" or r.mag is None:
+            continue
+        year = r.time[:4] if re.match(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?Z?$", r.time) else None
+        try:
+            if year is not None:
+                dt.datetime.fromisoformat(r.time.rstrip("Z").replace(" ", "T"))
+        except ValueError:
+            year = None
+        g = groups.setdefault((country, int(year) if year else None), [0, []])
+        g[0] += 1
+        t = r.mag.strip(" \t\n\r\f\v")
+        if re.match(r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$", t):
+            g[1].append(float(t))
+    got = {(r.country_name, r.year): (r.num_quakes, r.avg_mag) for r in jobs.seismic_by_country_corrected(spark, small).collect()}
+    want = {k: (n, (sum(v) / len(v)) if v else None) for k, (n, v) in groups.items()}
+    assert got.keys() == want.keys()
+    for k in got:
+        assert got[k][0] == want[k][0]
+        assert (got[k][1] is None) == (want[k][1] is None)
+        if got[k][1] is not None:
+            assert abs(got[k][1] - want[k][1]) < 1e-9

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremora.functions.text import mask_words, occurs_as_word, strip_spaces
-from tremora.operators.dimension import DEFAULT_BROADCAST_ROWS, occurrence_join
+from tremora.operators.dimension import DEFAULT_BROADCAST_ROWS, fits_broadcast, occurrence_join, spread
 
 UNITED_STATES = "United States"
 BEARING_MARKER = "km NE "
@@ -158,6 +158,56 @@ def attributed(
     return joined.select(*keep)
 
 
+def distinct_dimension(countries: DataFrame, states: DataFrame, whole_word: bool = False) -> DataFrame:
+    """One row per attributed country: ``country_name``, the literal names that
+    stand for it (``_names``) and, for the United States, the list of states
+    (``_states``). Bounded by the number of countries plus one."""
+    names = country_dimension(countries).select("country_name").distinct().withColumn(
+        "_names", F.array(F.col("country_name"))
+    )
+    sdim = state_dimension(states)
+    fields = [F.col("state_code"), F.col("state_name")]
+    if whole_word:
+        sdim = with_longer_names(sdim)
+        fields.append(F.col("longer_names"))
+    us = sdim.agg(F.collect_list(F.struct(*fields)).alias("_states")).select(
+        F.lit(UNITED_STATES).alias("country_name"), "_states"
+    )
+    joined = names.join(us, "country_name", "full_outer")
+    return joined.select(
+        "country_name",
+        F.coalesce(F.col("_names"), F.array().cast("array<string>")).alias("_names"),
+        F.coalesce(F.col("_states"), F.array().cast(us.schema["_states"].dataType)).alias("_states"),
+    )
+
+
+def attributed_distinct(
+    events: DataFrame, countries: DataFrame, states: DataFrame, columns: list[str], key: str = "id_num",
+    whole_word: bool = False, max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """Attributions with each event counted at most once per country.
+
+    With a broadcastable dimension of one row per country, the join emits each
+    (event, country) pair once and nothing is shuffled; otherwise the full
+    attribution is de-duplicated on (``key``, ``country_name``).
+    """
+    keep = [c for c in columns if c != "country_name"] + ["country_name"]
+    dim = distinct_dimension(countries, states, whole_word)
+    if not fits_broadcast(dim, max_broadcast_rows):
+        return attributed(events, countries, states, columns, whole_word, max_broadcast_rows).dropDuplicates(
+            [key, "country_name"]
+        )
+    place = F.col("place")
+    if whole_word:
+        def state_hit(s):
+            return state_condition_whole_word(place, s["state_code"], s["state_name"], s["longer_names"])
+    else:
+        def state_hit(s):
+            return state_condition(place, s["state_code"], s["state_name"])
+    cond = F.exists("_names", lambda n: country_condition(place, n)) | F.exists("_states", state_hit)
+    return spread(events).join(F.broadcast(dim), cond).select(*keep)
+
+
 def unattributed(events: DataFrame, countries: DataFrame, states: DataFrame, key: str = "id_num") -> DataFrame:
     """Events that match no country and no state (NULL places included)."""
     no_country = occurrence_join(

@@ -54,11 +54,12 @@ def with_magnitude_parts(events: DataFrame, threshold: float = STRONG_MAGNITUDE)
 
 def attributed_events(
     catalog: DataFrame, countries: DataFrame, states: DataFrame, since: str = SINCE,
-    whole_word: bool = False, with_parts: bool = False,
+    whole_word: bool = False, with_parts: bool = False, distinct: bool = False,
 ) -> DataFrame:
     """Attributions of counted records: ``id_num, country_name, year, mag`` (plus the
     parsed magnitude columns when ``with_parts``). Time and magnitude are parsed
-    once per record, before the join."""
+    once per record, before the join. ``distinct`` counts a record at most once
+    per country."""
     events = counted_events(catalog, since).select(
         "id_num", "place", "mag", event_year(F.col("time")).alias("year")
     )
@@ -66,7 +67,8 @@ def attributed_events(
     if with_parts:
         events = with_magnitude_parts(events)
         extra = MAGNITUDE_PARTS
-    rows = attribution.attributed(events, countries, states, ["id_num", "year", "mag", *extra], whole_word)
+    attribute = attribution.attributed_distinct if distinct else attribution.attributed
+    rows = attribute(events, countries, states, ["id_num", "year", "mag", *extra], whole_word=whole_word)
     return rows.select("id_num", "country_name", "year", "mag", *extra)
 
 

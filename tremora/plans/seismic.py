@@ -105,7 +105,15 @@ def event_attribution(spark: SparkSession, root: str) -> DataFrame:
 
 def event_attribution_distinct(spark: SparkSession, root: str) -> DataFrame:
     """Each record counted at most once per attributed country."""
-    return event_attribution(spark, root).dropDuplicates(["id_num", "country_name"])
+    return seismic.attributed_events(*_inputs(spark, root), distinct=True)
+
+
+def seismic_by_country_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Yearly statistics with both attribution corrections: states matched as whole
+    words, and each record counted at most once per country. ``num_quakes_high_mag``
+    is 0 where a group has no strong quake."""
+    rows = seismic.attributed_events(*_inputs(spark, root), whole_word=True, with_parts=True, distinct=True)
+    return seismic.yearly_stats(rows, KEYS)
 
 
 def unattributed_events(spark: SparkSession, root: str) -> DataFrame:

@@ -17,9 +17,10 @@ from pyspark.sql import SparkSession
 def shared_root(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder.
 
-    When the session names none (a local session in tests), a private folder is
+    When a local-mode session names none (as in tests), a private folder is
     created and registered as the checkpoint folder, so ``DataFrame.checkpoint``
-    works as well.
+    works as well. A cluster session without one is an error: a folder on the
+    driver's disk is not reachable from the executors.
     """
     sc = spark.sparkContext
     current = sc._jsc.sc().getCheckpointDir()
@@ -27,6 +28,8 @@ def shared_root(spark: SparkSession) -> str:
         return current.get()
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         configured = tempfile.mkdtemp(prefix="tremora-")
     sc.setCheckpointDir(configured)
     return sc._jsc.sc().getCheckpointDir().get()
