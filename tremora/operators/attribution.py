@@ -187,16 +187,20 @@ def attributed_distinct(
 ) -> DataFrame:
     """Attributions with each event counted at most once per country.
 
-    With a broadcastable dimension of one row per country, the join emits each
-    (event, country) pair once and nothing is shuffled; otherwise the full
-    attribution is de-duplicated on (``key``, ``country_name``).
+    When the country and state lists pass the broadcast check, the dimension has
+    one row per country (the state list folded into the United States row), the
+    join emits each (event, country) pair once and the events are not shuffled.
+    Otherwise the full attribution is de-duplicated on (``key``, ``country_name``).
     """
     keep = [c for c in columns if c != "country_name"] + ["country_name"]
-    dim = distinct_dimension(countries, states, whole_word)
-    if not fits_broadcast(dim, max_broadcast_rows):
+    small = fits_broadcast(country_dimension(countries), max_broadcast_rows) and fits_broadcast(
+        state_dimension(states), max_broadcast_rows
+    )
+    if not small:
         return attributed(events, countries, states, columns, whole_word, max_broadcast_rows).dropDuplicates(
             [key, "country_name"]
         )
+    dim = distinct_dimension(countries, states, whole_word)
     place = F.col("place")
     if whole_word:
         def state_hit(s):
