@@ -48,7 +48,7 @@ def medium() -> str:
     return data_root("sf0.01")
 
 
-def oracle_connection(root: str) -> duckdb.DuckDBPyConnection:
+def duckdb_views(root: str) -> duckdb.DuckDBPyConnection:
     """DuckDB with one view per table of ``root``, named after the table."""
     con = duckdb.connect()
     for f in sorted(glob.glob(os.path.join(root, "*.parquet"))):

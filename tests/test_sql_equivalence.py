@@ -8,7 +8,7 @@ import os
 
 import pytest
 
-from tests.conftest import DATA_DIR, assert_same_rows, data_root, oracle_connection
+from tests.conftest import DATA_DIR, assert_same_rows, data_root, duckdb_views
 from tremora.plans import catalog, curated, indicators, posts, seismic, streams
 
 CASES = [
@@ -57,5 +57,5 @@ def test_job_matches_sql(spark, root, job, sql):
     folder = data_root(root)
     with contextlib.redirect_stdout(io.StringIO()):
         actual = job(spark, folder).collect()
-    expected = oracle_connection(folder).execute(sql).fetchall()
+    expected = duckdb_views(folder).execute(sql).fetchall()
     assert_same_rows(actual, expected)
