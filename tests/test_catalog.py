@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 import re
 from collections import defaultdict
 
@@ -12,6 +13,7 @@ from tremora.functions.numbers import DECIMAL_PATTERN
 from tremora.functions.timeparse import ISO_INSTANT_PATTERN
 from tremora.operators import catalog as ops
 from tremora.plans import catalog, inputs, seismic
+from tremora.workspace import run_folder
 
 
 def _instant(text):
@@ -75,3 +77,29 @@ def test_approx_median_rank_bound(spark):
         tol = max(1, math.ceil(0.01 * n))
         ranks = [i + 1 for i, v in enumerate(vals) if v == median]
         assert ranks and min(abs(rk - target) for rk in ranks) <= tol
+
+
+def _bucket_files(path: str) -> dict[str, set[str]]:
+    local = path[len("file:"):] if path.startswith("file:") else path
+    out = {}
+    for d in sorted(os.listdir(local)):
+        if d.startswith("id_bucket="):
+            out[d] = set(os.listdir(os.path.join(local, d)))
+    return out
+
+
+def test_merge_rewrites_only_touched_buckets(spark):
+    cat = inputs.catalog(spark, data_root("sf0.001"))
+    path = f"{run_folder(spark, 'test-store')}/store"
+    ops.create_store(cat.where("id_num < 800"), path)
+    before = _bucket_files(path)
+    batch = cat.where("id_num >= 800").orderBy("id_num").limit(3)
+    touched = {f"id_bucket={r.b}" for r in batch.select(ops.id_bucket(ops.STORE_BUCKETS).alias("b")).collect()}
+    ops.merge_into_store(spark, path, batch)
+    after = _bucket_files(path)
+    for d, files in before.items():
+        if d not in touched:
+            assert after[d] == files
+    assert all(after[d] != before.get(d) for d in touched)
+    want = ops.latest_versions(cat.where("id_num < 800").unionByName(batch))
+    assert sorted(map(tuple, ops.read_store(spark, path).collect())) == sorted(map(tuple, want.collect()))
