@@ -49,16 +49,40 @@ def country_condition(place: Column, name: Column) -> Column:
     return place.contains(name)
 
 
-def state_condition(place: Column, code: Column, name: Column, marker: str = BEARING_MARKER) -> Column:
-    """The code rule or the name rule of the module docstring."""
-    at = F.instr(place, marker)
+def state_condition(
+    place: Column, code: Column, name: Column, marker: str = BEARING_MARKER,
+    marker_at: Column | None = None, padded_place: Column | None = None, padded_name: Column | None = None,
+) -> Column:
+    """The code rule or the name rule of the module docstring.
+
+    ``marker_at`` (position of the marker in ``place``), ``padded_place`` and
+    ``padded_name`` may be passed precomputed, so that a join tests each pair
+    without recomputing what depends on one side only.
+    """
+    pad = F.lit(" ")
+    at = F.instr(place, marker) if marker_at is None else marker_at
+    padded_place = F.concat(pad, place, pad) if padded_place is None else padded_place
+    padded_name = F.concat(pad, name, pad) if padded_name is None else padded_name
     after_marker = F.position(code, place, at + F.lit(len(marker))) > 0
     code_hit = F.when(at > 0, after_marker).otherwise(place.contains(code))
-    pad = F.lit(" ")
-    name_hit = F.concat(pad, place, pad).contains(F.concat(pad, name, pad)) & (place != name)
+    name_hit = padded_place.contains(padded_name) & (place != name)
     return code_hit | name_hit
 
 
+def with_place_parts(events: DataFrame, marker: str = BEARING_MARKER) -> DataFrame:
+    """Adds what the state rule needs from the place alone, once per event."""
+    pad = F.lit(" ")
+    return events.select(
+        "*", F.instr(F.col("place"), marker).alias("_marker_at"),
+        F.concat(pad, F.col("place"), pad).alias("_padded_place"),
+    )
+
+
+def _prepared_state_condition(code: Column, name: Column, padded_name: Column) -> Column:
+    return state_condition(F.col("place"), code, name, marker_at=F.col("_marker_at"),
+                           padded_place=F.col("_padded_place"), padded_name=padded_name)
+
+
 def state_condition_whole_word(place: Column, code: Column, name: Column, longer_names: Column) -> Column:
     """Whole-word code or name; the ``NE`` of a ``km NE `` bearing is not a code, and
     occurrences of the name inside ``longer_names`` (other state names holding it)
@@ -106,11 +130,14 @@ def state_matches(
         dim = with_longer_names(dim, max_broadcast_rows)
         cond = state_condition_whole_word(F.col("place"), F.col("state_code"), F.col("state_name"),
                                           F.col("longer_names"))
-    else:
-        cond = state_condition(F.col("place"), F.col("state_code"), F.col("state_name"))
-    joined = occurrence_join(events, "place", dim, ["state_code", "state_name"], cond,
+        joined = occurrence_join(events, "place", dim, ["state_code", "state_name"], cond,
+                                 max_broadcast_rows=max_broadcast_rows)
+        return joined.drop("longer_names").withColumn("country_name", F.lit(UNITED_STATES))
+    dim = dim.withColumn("_padded_name", F.concat(F.lit(" "), F.col("state_name"), F.lit(" ")))
+    cond = _prepared_state_condition(F.col("state_code"), F.col("state_name"), F.col("_padded_name"))
+    joined = occurrence_join(with_place_parts(events), "place", dim, ["state_code", "state_name"], cond,
                              max_broadcast_rows=max_broadcast_rows)
-    return joined.drop("longer_names").withColumn("country_name", F.lit(UNITED_STATES))
+    return joined.drop("_padded_name", "_marker_at", "_padded_place").withColumn("country_name", F.lit(UNITED_STATES))
 
 
 def attribution_union(by_country: DataFrame, by_state: DataFrame, columns: list[str]) -> DataFrame:
@@ -119,15 +146,18 @@ def attribution_union(by_country: DataFrame, by_state: DataFrame, columns: list[
 
 
 def attribution_dimension(countries: DataFrame, states: DataFrame) -> DataFrame:
-    """Countries and states in one small table: ``_kind``, the name to look for
-    (``_needle``), the state code (``_code``) and the attributed ``country_name``."""
+    """Countries and states in one small table: whether the row is a country, the
+    name to look for (``_needle``, space-padded in ``_padded_needle`` for states),
+    the state code (``_code``) and the attributed ``country_name``."""
+    pad = F.lit(" ")
     c = country_dimension(countries).select(
-        F.lit("country").alias("_kind"), F.col("country_name").alias("_needle"),
-        F.lit(None).cast("string").alias("_code"), "country_name",
+        F.lit(True).alias("_is_country"), F.col("country_name").alias("_needle"),
+        F.lit(None).cast("string").alias("_code"), F.lit(None).cast("string").alias("_padded_needle"),
+        "country_name",
     )
     s = state_dimension(states).select(
-        F.lit("state").alias("_kind"), F.col("state_name").alias("_needle"), F.col("state_code").alias("_code"),
-        F.lit(UNITED_STATES).alias("country_name"),
+        F.lit(False).alias("_is_country"), F.col("state_name").alias("_needle"), F.col("state_code").alias("_code"),
+        F.concat(pad, F.col("state_name"), pad).alias("_padded_needle"), F.lit(UNITED_STATES).alias("country_name"),
     )
     return c.unionByName(s)
 
@@ -148,12 +178,11 @@ def attributed(
             country_matches(events, countries, max_broadcast_rows),
             state_matches(events, states, True, max_broadcast_rows), keep,
         )
-    place = F.col("place")
-    cond = F.when(
-        F.col("_kind") == F.lit("country"), country_condition(place, F.col("_needle"))
-    ).otherwise(state_condition(place, F.col("_code"), F.col("_needle")))
+    cond = F.when(F.col("_is_country"), country_condition(F.col("place"), F.col("_needle"))).otherwise(
+        _prepared_state_condition(F.col("_code"), F.col("_needle"), F.col("_padded_needle"))
+    )
     dim = attribution_dimension(countries, states)
-    joined = occurrence_join(events, "place", dim, ["_needle", "_code"], cond,
+    joined = occurrence_join(with_place_parts(events), "place", dim, ["_needle", "_code"], cond,
                              max_broadcast_rows=max_broadcast_rows)
     return joined.select(*keep)
 
@@ -207,9 +236,10 @@ def attributed_distinct(
             return state_condition_whole_word(place, s["state_code"], s["state_name"], s["longer_names"])
     else:
         def state_hit(s):
-            return state_condition(place, s["state_code"], s["state_name"])
+            return state_condition(place, s["state_code"], s["state_name"], marker_at=F.col("_marker_at"),
+                                   padded_place=F.col("_padded_place"))
     cond = F.exists("_names", lambda n: country_condition(place, n)) | F.exists("_states", state_hit)
-    return spread(events).join(F.broadcast(dim), cond).select(*keep)
+    return spread(with_place_parts(events)).join(F.broadcast(dim), cond).select(*keep)
 
 
 def unattributed(events: DataFrame, countries: DataFrame, states: DataFrame, key: str = "id_num") -> DataFrame:
@@ -218,8 +248,8 @@ def unattributed(events: DataFrame, countries: DataFrame, states: DataFrame, key
         events, "place", country_dimension(countries), ["country_name"],
         country_condition(F.col("place"), F.col("country_name")), how="left_anti", key=key,
     )
-    return occurrence_join(
-        no_country, "place", state_dimension(states), ["state_code", "state_name"],
-        state_condition(F.col("place"), F.col("state_code"), F.col("state_name")),
-        how="left_anti", key=key,
-    )
+    sdim = state_dimension(states).withColumn("_padded_name", F.concat(F.lit(" "), F.col("state_name"), F.lit(" ")))
+    cond = _prepared_state_condition(F.col("state_code"), F.col("state_name"), F.col("_padded_name"))
+    kept = occurrence_join(with_place_parts(no_country), "place", sdim, ["state_code", "state_name"], cond,
+                           how="left_anti", key=key)
+    return kept.select(*events.columns)
