@@ -150,3 +150,33 @@ def test_approx_distinct_within_bound(spark):
         n, a = approx[r.w]
         assert n == r.n and a <= n
         assert abs(a - r.u) <= max(1, -(-5 * r.u // 100))
+
+
+def _window_start(ts):
+    epoch = ts.timestamp()
+    return int(epoch // 30) * 30
+
+
+def test_distinct_payload_counts_match_python(spark):
+    root = data_root("sf0.001")
+    got = {int(r.window_start.timestamp()): r.num_distinct_posts
+           for r in posts.keyword_monitor_distinct_payloads(spark, root).collect()}
+    seen = {}
+    for r in inputs.messages(spark, root).select("timestamp", "value").collect():
+        text, _ = _py_decode(r.value)
+        low = text.lower() if text is not None else None
+        if low is not None and "earthquake" in low and ("magnitude" in low or "mag" in low):
+            seen.setdefault(_window_start(r.timestamp), set()).add(bytes(r.value))
+    assert got == {w: len(v) for w, v in seen.items()}
+
+
+def test_allowlisted_posts_match_python(spark):
+    root = data_root("sf0.001")
+    allow = {r.user for r in inputs.accounts(spark, root).collect() if r.user is not None}
+    got = sorted((r.partition, r.offset, r.user) for r in posts.allowlisted_posts(spark, root).collect())
+    want = []
+    for r in inputs.messages(spark, root).select("partition", "offset", "value").collect():
+        _, user = _py_decode(r.value)
+        if user in allow:
+            want.append((r.partition, r.offset, user))
+    assert got == sorted(want)
