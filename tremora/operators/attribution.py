@@ -188,11 +188,12 @@ def attributed(
 
 
 def distinct_dimension(countries: DataFrame, states: DataFrame, whole_word: bool = False) -> DataFrame:
-    """One row per attributed country: ``country_name``, the literal names that
-    stand for it (``_names``) and, for the United States, the list of states
-    (``_states``). Bounded by the number of countries plus one."""
+    """One row per attributed country: ``country_name``, the literal name standing
+    for it (``_name``, NULL for a United States row that only states produce) and,
+    on the United States row, the list of states (``_states``, with ``_is_us``).
+    Bounded by the number of countries plus one."""
     names = country_dimension(countries).select("country_name").distinct().withColumn(
-        "_names", F.array(F.col("country_name"))
+        "_name", F.col("country_name")
     )
     sdim = state_dimension(states)
     fields = [F.col("state_code"), F.col("state_name")]
@@ -204,8 +205,8 @@ def distinct_dimension(countries: DataFrame, states: DataFrame, whole_word: bool
     )
     joined = names.join(us, "country_name", "full_outer")
     return joined.select(
-        "country_name",
-        F.coalesce(F.col("_names"), F.array().cast("array<string>")).alias("_names"),
+        "country_name", "_name",
+        F.col("_states").isNotNull().alias("_is_us"),
         F.coalesce(F.col("_states"), F.array().cast(us.schema["_states"].dataType)).alias("_states"),
     )
 
@@ -238,7 +239,11 @@ def attributed_distinct(
         def state_hit(s):
             return state_condition(place, s["state_code"], s["state_name"], marker_at=F.col("_marker_at"),
                                    padded_place=F.col("_padded_place"))
-    cond = F.exists("_names", lambda n: country_condition(place, n)) | F.exists("_states", state_hit)
+    # The name test is compiled code for every pair; only the United States row
+    # evaluates the state list.
+    cond = F.coalesce(country_condition(place, F.col("_name")), F.lit(False)) | (
+        F.col("_is_us") & F.exists("_states", state_hit)
+    )
     return spread(with_place_parts(events)).join(F.broadcast(dim), cond).select(*keep)
 
 
