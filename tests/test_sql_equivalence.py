@@ -46,6 +46,13 @@ CASES = [
     (catalog.catalog_projection, catalog.CATALOG_PROJECTION_SQL),
     (catalog.catalog_latest_version, catalog.CATALOG_LATEST_VERSION_SQL),
     (streams.message_window_count, streams.MESSAGE_WINDOW_COUNT_SQL),
+    (streams.keyword_monitor, streams.KEYWORD_MONITOR_SQL),
+    (streams.account_monitor, streams.ACCOUNT_MONITOR_SQL),
+    (streams.user_window_count, streams.USER_WINDOW_COUNT_SQL),
+    (posts.message_decode, posts.MESSAGE_DECODE_SQL),
+    (posts.keyword_posts, posts.KEYWORD_POSTS_SQL),
+    (posts.allowlisted_posts, posts.ALLOWLISTED_POSTS_SQL),
+    (posts.keyword_monitor_distinct_payloads, posts.KEYWORD_MONITOR_DISTINCT_PAYLOADS_SQL),
 ]
 
 ROOTS = ["sf0.01"] + (["odd"] if os.path.isdir(os.path.join(DATA_DIR, "odd")) else [])

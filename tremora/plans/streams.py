@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from tremora import schemas
 from tremora.operators import posts
 from tremora.plans import inputs
+from tremora.plans import posts as posts_jobs
 from tremora.sources.snapshot import read_snapshot
 from tremora.streaming.sinks import append_stream, publish_stream, snapshot_stream
 from tremora.streaming.source import message_stream, table_stream
@@ -159,7 +160,7 @@ def ingest_then_monitor(spark: SparkSession, root: str) -> DataFrame:
     return read_snapshot(spark, target, _counts_schema("num_tweets_mag_and_quake_words"))
 
 
-# --- The same results in DuckDB SQL (payload decoding aside) ------------------------
+# --- The same results in DuckDB SQL -------------------------------------------------
 
 MESSAGE_WINDOW_COUNT_SQL = """
 SELECT time_bucket(INTERVAL 30 SECOND, "timestamp") AS window_start,
@@ -167,3 +168,19 @@ SELECT time_bucket(INTERVAL 30 SECOND, "timestamp") AS window_start,
        count(*) AS num_records
 FROM post_messages GROUP BY 1, 2
 """
+
+KEYWORD_MONITOR_SQL = f"""
+SELECT {posts_jobs.WINDOW_BOUNDS_SQL}, count(*) AS num_tweets_mag_and_quake_words
+FROM ({posts_jobs.DECODED_MESSAGES_SQL}) WHERE {posts_jobs.IS_KEYWORD_POST_SQL} GROUP BY 1, 2
+"""
+
+ACCOUNT_MONITOR_SQL = f"""
+SELECT {posts_jobs.WINDOW_BOUNDS_SQL}, m."user", count(*) AS num_tweets_by_user
+FROM ({posts_jobs.DECODED_MESSAGES_SQL}) m
+WHERE m."user" IN (SELECT "user" FROM watch_accounts WHERE "user" IS NOT NULL) GROUP BY 1, 2, 3
+"""
+
+USER_WINDOW_COUNT_SQL = f"""
+SELECT {posts_jobs.WINDOW_BOUNDS_SQL}, "user", count(*) AS num_posts
+FROM ({posts_jobs.DECODED_MESSAGES_SQL}) WHERE "user" IS NOT NULL GROUP BY 1, 2, 3
+"""
