@@ -12,7 +12,8 @@ from tremora import schemas
 from tremora.sources.csv import csv_scan_declared, csv_scan_inferred, csv_scan_strings
 from tremora.sources.snapshot import publish_snapshot, read_snapshot
 from tremora.sources.splittable import read_csv_records
-from tremora.sources.staging import stage_read, stage_write
+from tremora.sources.staging import stage_read, stage_write, write_all
+from tremora.sources.tables import inline_table, sql_over_views
 from tremora.workspace import run_folder
 
 
@@ -118,3 +119,26 @@ def test_splittable_reader_equals_single_task_reader(spark):
     assert len(split_rows) == 3000
     key = lambda r: r.id_num
     assert sorted(split_rows, key=key) == sorted(single, key=key)
+
+
+def test_inline_table_and_sql_over_views(spark):
+    # Account names made up for the test.
+    accounts = inline_table(spark, ["EMSC", "LastQuake", "emsc"])
+    posts_df = spark.createDataFrame([(1, "EMSC"), (2, "emsc"), (3, "other")], "id bigint, user string")
+    got = sql_over_views(spark, "SELECT p.id FROM p JOIN a ON p.user = a.user ORDER BY p.id", p=posts_df, a=accounts)
+    assert [r.id for r in got.collect()] == [1, 2]
+
+
+def test_write_all_releases_cache_on_failure(spark):
+    df = spark.createDataFrame([(1,)], "x int")
+    seen = []
+
+    def broken(d):
+        seen.append(d.is_cached)
+        raise RuntimeError("writer failed")
+
+    try:
+        write_all(df, [broken])
+    except RuntimeError:
+        pass
+    assert seen == [True] and not df.is_cached

@@ -9,7 +9,7 @@ from tremora import schemas
 from tremora.operators import panel, validation
 from tremora.plans import inputs
 from tremora.sources.csv import csv_scan_strings
-from tremora.sources.staging import stage_read, stage_write
+from tremora.sources.staging import stage_read, stage_write, write_all
 from tremora.workspace import run_folder
 
 KEYS = ["country_name", "year"]
@@ -20,11 +20,16 @@ def run_demographics_job(
 ) -> None:
     """Stage ``birth_death_rate`` and ``migrations`` from one read of the panel.
 
-    The two outputs are narrow projections of the same scan; Parquet column
-    pruning keeps each read to the columns it needs, so the panel is not cached.
+    The kept rows (a fixed-size panel) are read once, cached for both writes and
+    released.
     """
-    stage_write(panel.birth_death_rates(panel_df), f"{stage_root}/birth_death_rate", format, mode)
-    stage_write(panel.net_migration(panel_df), f"{stage_root}/migrations", format, mode)
+    kept = panel.year_range(panel_df).select(
+        "country_name", "year", "crude_birth_rate", "crude_death_rate", "rate_natural_increase", "net_migration"
+    )
+    write_all(kept, [
+        lambda k: stage_write(panel.birth_death_rates(k), f"{stage_root}/birth_death_rate", format, mode),
+        lambda k: stage_write(panel.net_migration(k), f"{stage_root}/migrations", format, mode),
+    ])
 
 
 def run_tourism_job(

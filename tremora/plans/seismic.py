@@ -14,7 +14,7 @@ from tremora import schemas
 from tremora.functions.timeparse import event_year
 from tremora.operators import attribution, seismic
 from tremora.plans import inputs
-from tremora.sources.staging import stage_read, stage_write
+from tremora.sources.staging import stage_read, stage_write, write_all
 from tremora.workspace import run_folder
 
 KEYS = ["country_name", "year"]
@@ -29,12 +29,11 @@ def run_seismic_job(
     Both come from one aggregation over the attributed rows; its small result
     (countries times years) is cached for the two writes and then released.
     """
-    stats = seismic.yearly_stats(seismic.attributed_events(catalog, countries, states, with_parts=True), KEYS).persist()
-    try:
-        stage_write(seismic.quake_count_avg_mag(stats), f"{stage_root}/num_quakes_avg_mag", format, mode)
-        stage_write(seismic.strong_quake_count(stats), f"{stage_root}/num_quakes_high_mag", format, mode)
-    finally:
-        stats.unpersist()
+    stats = seismic.yearly_stats(seismic.attributed_events(catalog, countries, states, with_parts=True), KEYS)
+    write_all(stats, [
+        lambda s: stage_write(seismic.quake_count_avg_mag(s), f"{stage_root}/num_quakes_avg_mag", format, mode),
+        lambda s: stage_write(seismic.strong_quake_count(s), f"{stage_root}/num_quakes_high_mag", format, mode),
+    ])
 
 
 def read_seismic_stage(spark: SparkSession, stage_root: str, format: str = "parquet") -> tuple[DataFrame, DataFrame]:

@@ -1,7 +1,7 @@
 """Readers and writers at the edges of the jobs: input tables, CSV files in the
 source dialect, write-once staged datasets and published snapshots."""
 
-from tremora.sources.tables import read_table
+from tremora.sources.tables import inline_table, read_table, sql_over_views
 from tremora.sources.csv import (
     csv_scan_declared,
     csv_scan_inferred,
@@ -9,10 +9,11 @@ from tremora.sources.csv import (
     enable_legacy_charsets,
 )
 from tremora.sources.splittable import read_csv_records
-from tremora.sources.staging import stage_read, stage_write
+from tremora.sources.staging import stage_read, stage_write, write_all
 from tremora.sources.snapshot import publish_snapshot, read_snapshot
 
 __all__ = [
     "csv_scan_declared", "csv_scan_inferred", "csv_scan_strings", "enable_legacy_charsets",
-    "publish_snapshot", "read_csv_records", "read_snapshot", "read_table", "stage_read", "stage_write",
+    "inline_table", "publish_snapshot", "read_csv_records", "read_snapshot", "read_table", "sql_over_views",
+    "stage_read", "stage_write", "write_all",
 ]

@@ -8,6 +8,8 @@ never reads a half-written dataset.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -26,6 +28,18 @@ def stage_write(df: DataFrame, path: str, format: str = "parquet", mode: str = "
     writer.save(path)
 
 
+def write_all(df: DataFrame, writers: list[Callable[[DataFrame], None]]) -> None:
+    """Feed several outputs from one computation of ``df``: it is cached for the
+    writers and released afterwards, also when a writer fails. Meant for small
+    results (aggregates, fixed panels), not for raw fact data."""
+    df.persist()
+    try:
+        for write in writers:
+            write(df)
+    finally:
+        df.unpersist()
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
