@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, data_root
 from tremora.operators import posts as ops
 from tremora.plans import inputs, streams
-from tremora.schemas import ENVELOPE
+from tremora.schemas import ENVELOPE, STATUS, TOPIC_MESSAGE
 from tremora.sources.snapshot import read_snapshot
 from tremora.streaming.source import message_stream
 from tremora.workspace import run_folder
@@ -42,7 +42,7 @@ def _run(spark, source_folder, work, schema_counts):
     return read_snapshot(spark, target, schema_counts)
 
 
-SCHEMA = streams._counts_schema("num_tweets_mag_and_quake_words")
+SCHEMA = streams.window_counts_schema("num_tweets_mag_and_quake_words")
 
 
 def test_keyword_stream_equals_batch_with_restart_and_late_row(spark):
@@ -94,8 +94,12 @@ def test_watermarked_monitor_emits_only_finished_windows_once(spark):
     starts = [r.window_start for r in bounded]
     assert len(starts) == len(set(starts))
     assert bounded and len(bounded) <= len(complete)
+    # Records are at most three hours late, inside the watermark: every finished
+    # window holds its full count.
     for r in bounded:
-        assert r.num_tweets_mag_and_quake_words <= complete[r.window_start].num_tweets_mag_and_quake_words
+        assert r.num_tweets_mag_and_quake_words == complete[r.window_start].num_tweets_mag_and_quake_words
+    latest = max(complete)
+    assert all(w < latest - dt.timedelta(hours=4) for w in starts)
 
 
 def test_post_ingest_stream_equals_batch(spark):
@@ -112,3 +116,25 @@ def test_ingest_then_monitor_counts_published_keyword_posts(spark):
         got = streams.ingest_then_monitor(spark, root).collect()
     msgs = streams.ingest_messages(inputs.statuses(spark, root))
     assert_same_rows(got, _batch_keyword_counts(msgs).collect())
+
+
+def test_ingest_restart_sends_each_status_once(spark):
+    statuses = inputs.statuses(spark, data_root("sf0.001"))
+    src = run_folder(spark, "test-ingest-src")
+    ids = sorted(r.status_id for r in statuses.select("status_id").distinct().collect())
+    cut = ids[len(ids) // 2]
+    statuses.where(F.col("status_id") < cut).coalesce(1).write.parquet(f"{src}/part0")
+    work = run_folder(spark, "test-ingest-work")
+
+    def run():
+        stream = message_stream(spark, src, "parquet", schema=STATUS, file_glob="*.parquet",
+                                options={"recursiveFileLookup": "true"})
+        topic = streams.run_ingest(stream, work)
+        return spark.read.schema(TOPIC_MESSAGE).parquet(topic)
+
+    first = run().count()
+    statuses.where(F.col("status_id") >= cut).coalesce(1).write.parquet(f"{src}/part1")
+    published = run()
+    want = streams.ingest_messages(statuses)
+    assert first < published.count() == want.count()
+    assert sorted(r.status_id for r in published.collect()) == sorted(r.status_id for r in want.collect())

@@ -33,7 +33,8 @@ WATERMARK = "4 hours"
 TOPIC = "quake_feed"
 
 
-def _counts_schema(count_name: str, keys: tuple[str, ...] = ()) -> T.StructType:
+def window_counts_schema(count_name: str, keys: tuple[str, ...] = ()) -> T.StructType:
+    """Schema of published window counts: bounds, ``keys`` and the count."""
     fields = list(schemas.WINDOW_COUNT.fields) + [T.StructField(k, T.StringType()) for k in keys]
     return T.StructType(fields + [T.StructField(count_name, T.LongType())])
 
@@ -81,23 +82,23 @@ def _monitor(spark: SparkSession, label: str, result: DataFrame, schema: T.Struc
 
 def keyword_monitor(spark: SparkSession, root: str) -> DataFrame:
     result = keyword_window_counts(message_stream_of(spark, root))
-    return _monitor(spark, "keyword-monitor", result, _counts_schema("num_tweets_mag_and_quake_words"))
+    return _monitor(spark, "keyword-monitor", result, window_counts_schema("num_tweets_mag_and_quake_words"))
 
 
 def account_monitor(spark: SparkSession, root: str) -> DataFrame:
     allow = posts.account_allowlist(inputs.accounts(spark, root))
     result = account_window_counts(message_stream_of(spark, root), allow)
-    return _monitor(spark, "account-monitor", result, _counts_schema("num_tweets_by_user", ("user",)))
+    return _monitor(spark, "account-monitor", result, window_counts_schema("num_tweets_by_user", ("user",)))
 
 
 def message_window_count(spark: SparkSession, root: str) -> DataFrame:
     result = message_window_counts(message_stream_of(spark, root))
-    return _monitor(spark, "message-window-count", result, _counts_schema("num_records"))
+    return _monitor(spark, "message-window-count", result, window_counts_schema("num_records"))
 
 
 def user_window_count(spark: SparkSession, root: str) -> DataFrame:
     result = user_window_counts(message_stream_of(spark, root))
-    return _monitor(spark, "user-window-count", result, _counts_schema("num_posts", ("user",)))
+    return _monitor(spark, "user-window-count", result, window_counts_schema("num_posts", ("user",)))
 
 
 def run_append_monitor(result: DataFrame, work: str, trigger: dict | None = None) -> str:
@@ -111,7 +112,7 @@ def keyword_monitor_watermarked(spark: SparkSession, root: str, watermark: str =
     """Finished keyword windows, each appended once when the watermark passes it."""
     result = keyword_window_counts(message_stream_of(spark, root), watermark)
     target = run_append_monitor(result, run_folder(spark, "keyword-monitor-wm"))
-    return spark.read.schema(_counts_schema("num_tweets_mag_and_quake_words")).parquet(target)
+    return spark.read.schema(window_counts_schema("num_tweets_mag_and_quake_words")).parquet(target)
 
 
 def account_monitor_watermarked(spark: SparkSession, root: str, watermark: str = WATERMARK) -> DataFrame:
@@ -119,7 +120,7 @@ def account_monitor_watermarked(spark: SparkSession, root: str, watermark: str =
     allow = posts.account_allowlist(inputs.accounts(spark, root))
     result = account_window_counts(message_stream_of(spark, root), allow, watermark)
     target = run_append_monitor(result, run_folder(spark, "account-monitor-wm"))
-    return spark.read.schema(_counts_schema("num_tweets_by_user", ("user",))).parquet(target)
+    return spark.read.schema(window_counts_schema("num_tweets_by_user", ("user",))).parquet(target)
 
 
 def ingest_messages(statuses: DataFrame, topic: str = TOPIC) -> DataFrame:
@@ -157,7 +158,7 @@ def ingest_then_monitor(spark: SparkSession, root: str) -> DataFrame:
     topic = run_ingest(statuses, f"{work}/ingest")
     downstream = message_stream(spark, topic, "parquet", schema=schemas.TOPIC_MESSAGE)
     target = run_snapshot_monitor(keyword_window_counts(downstream), f"{work}/monitor")
-    return read_snapshot(spark, target, _counts_schema("num_tweets_mag_and_quake_words"))
+    return read_snapshot(spark, target, window_counts_schema("num_tweets_mag_and_quake_words"))
 
 
 # --- The same results in DuckDB SQL -------------------------------------------------
