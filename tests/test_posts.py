@@ -84,10 +84,13 @@ def _py_reasons(value: bytes | None) -> list[str]:
 
 
 def test_quarantine_matches_python(spark):
-    root = data_root("sf0.001")
-    got = sorted((r.partition, r.offset, r.reason) for r in posts.message_quarantine(spark, root).collect())
+    root = data_root("sf0.01")
+    got = sorted((r.partition, r.offset, r.reason, r.payload) for r in posts.message_quarantine(spark, root).collect())
     raw = inputs.messages(spark, root).select("partition", "offset", "value").collect()
-    want = sorted((r.partition, r.offset, reason) for r in raw for reason in _py_reasons(r.value))
+    want = sorted(
+        (r.partition, r.offset, reason, None if r.value is None else bytes(r.value).decode("utf-8", "replace"))
+        for r in raw for reason in _py_reasons(r.value)
+    )
     assert got == want
 
 
