@@ -7,6 +7,8 @@ import datetime as dt
 import re
 from collections import Counter
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.conftest import data_root
@@ -204,3 +206,33 @@ def test_corrected_yearly_stats_match_python(spark, small):
         assert (got[k][1] is None) == (want[k][1] is None)
         if got[k][1] is not None:
             assert abs(got[k][1] - want[k][1]) < 1e-9
+
+
+def _py_state_hit(place: str, code: str, name: str) -> bool:
+    marker = "km NE "
+    at = place.find(marker)
+    code_hit = (code in place[at + len(marker):]) if at >= 0 else (code in place)
+    name_hit = f" {name} " in f" {place} " and place != name
+    return code_hit or name_hit
+
+
+PIECES = ["km NE ", "km NNE ", " of ", ", ", "NE", "CA", "Alaska", "West Virginia", "Virginia", " ", "x", "Niger",
+          "Nigeria", "12", "New Mexico", "Mexico"]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(PIECES), min_size=0, max_size=6).map("".join), min_size=1, max_size=20))
+def test_rules_match_python_on_random_places(spark, places):
+    events = spark.createDataFrame(list(enumerate(places)), "id_num bigint, place string")
+    _, countries, states = _frames(spark)
+    got_s = Counter((r.id_num, r.state_code) for r in attribution.state_matches(events, states).collect())
+    dims = [(n.strip(" "), c.strip(" ")) for n, c in STATES]
+    want_s = Counter((i, c) for i, p in enumerate(places) for n, c in dims if _py_state_hit(p, c, n))
+    assert got_s == want_s
+    got_c = Counter((r.id_num, r.country_name) for r in attribution.country_matches(events, countries).collect())
+    want_c = Counter((i, n) for i, p in enumerate(places) for n in COUNTRIES + ["%", "_"] if n in p)
+    assert got_c == want_c
+    got_d = Counter((r.id_num, r.country_name)
+                    for r in attribution.attributed_distinct(events, countries, states, ["id_num"]).collect())
+    want_d = Counter(set(want_c) | {(i, "United States") for i, _ in want_s})
+    assert got_d == want_d
