@@ -22,16 +22,19 @@ GRAM = 2
 
 
 def spread(facts: DataFrame) -> DataFrame:
-    """``facts`` spread round-robin over the cluster's cores when its scan yields
-    fewer partitions than that (a small file of one row group is one task).
+    """``facts`` spread round-robin over more tasks when its scan yields fewer
+    partitions than the cluster has cores (a small file of one row group is one task).
 
-    Testing every fact row against every dimension row is CPU work; a large input
-    already has many partitions and is left as it is, so no shuffle is added.
+    Testing every fact row against every dimension row is CPU work. A large input
+    already has many partitions and is left as it is, so no shuffle is added; a
+    small one is spread to at most eight times its partitions, so a big cluster
+    does not split a small input into thousands of tiny tasks.
     """
     if facts.isStreaming:
         return facts
     cores = facts.sparkSession.sparkContext.defaultParallelism
-    return facts.repartition(cores) if facts.rdd.getNumPartitions() < cores else facts
+    have = facts.rdd.getNumPartitions()
+    return facts.repartition(min(cores, 8 * have)) if have < cores else facts
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
