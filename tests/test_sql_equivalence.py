@@ -9,7 +9,8 @@ import os
 import pytest
 
 from tests.conftest import DATA_DIR, assert_same_rows, data_root, duckdb_views
-from tremora.plans import catalog, curated, indicators, posts, seismic, streams
+from tremora.operators import panel
+from tremora.plans import catalog, curated, indicators, inputs, posts, seismic, streams
 
 CASES = [
     (seismic.country_attribution, seismic.COUNTRY_ATTRIBUTION_SQL),
@@ -66,3 +67,16 @@ def test_job_matches_sql(spark, root, job, sql):
         actual = job(spark, folder).collect()
     expected = duckdb_views(folder).execute(sql).fetchall()
     assert_same_rows(actual, expected)
+
+
+def test_one_plan_curated_join_matches_sql(spark):
+    folder = data_root("sf0.01")
+    expected = duckdb_views(folder).execute(curated.CURATED_COUNTRY_YEAR_SQL).fetchall()
+    assert_same_rows(curated.curated_direct(spark, folder).collect(), expected)
+
+
+def test_tourism_long_operator_matches_sql(spark):
+    folder = data_root("sf0.01")
+    got = panel.tourism_long(inputs.arrivals(spark, folder), inputs.departures(spark, folder))
+    expected = duckdb_views(folder).execute(indicators.TOURISM_BY_COUNTRY_SQL).fetchall()
+    assert_same_rows(got.collect(), expected)
