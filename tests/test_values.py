@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tremora.functions.numbers import parse_double, parse_float
 from tremora.functions.timeparse import event_year
 from tremora.operators import panel, seismic
+from tremora.session import settings_for
 
 
 def test_time_cut_and_year(spark):
@@ -116,3 +117,11 @@ def test_curated_join_rules(spark):
     left = {(x.country_name, x.departures): x for x in panel.curated_left_join(q, s, a, d, m, r).collect()}
     assert left[("B", None)].num_quakes_high_mag == 0 and left[("B", None)].arrivals == 7.0
     assert all(k[0] != "C" for k in left)
+
+
+def test_settings_scale_with_input():
+    small = settings_for(10 * 1024 * 1024, cores=8)
+    big = settings_for(100 * 1024**4, cores=8000)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024 * 1024)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
