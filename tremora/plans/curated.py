@@ -10,7 +10,9 @@ from tremora import schemas
 from tremora.operators import panel
 from tremora.operators import seismic as seismic_ops
 from tremora.plans import indicators, inputs, seismic
+from tremora.sources.csv import csv_scan_declared, csv_scan_inferred, csv_scan_strings
 from tremora.sources.snapshot import publish_snapshot, read_snapshot
+from tremora.sources.splittable import read_csv_records
 from tremora.sources.staging import stage_read
 from tremora.workspace import run_folder
 
@@ -18,11 +20,56 @@ STAGED_ORDER = ["num_quakes_avg_mag", "num_quakes_high_mag", "arrivals", "depart
 
 
 def run_producers(spark: SparkSession, root: str, stage_root: str, format: str = "parquet", mode: str = "ignore") -> None:
-    """Run the three producing jobs, each staging its outputs under ``stage_root``."""
-    seismic.run_seismic_job(inputs.catalog(spark, root), inputs.countries(spark, root), inputs.states(spark, root),
-                            stage_root, format, mode)
-    indicators.run_demographics_job(inputs.demographics(spark, root), stage_root, format, mode)
-    indicators.run_tourism_job(inputs.arrivals(spark, root), inputs.departures(spark, root), stage_root, format, mode)
+    """Run the three producing jobs over the tables of ``root``, each staging its
+    outputs under ``stage_root``."""
+    run_producers_on(table_inputs(spark, root), stage_root, format, mode)
+
+
+def table_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The six inputs from the Parquet tables of ``root``."""
+    return {
+        "catalog": inputs.catalog(spark, root), "countries": inputs.countries(spark, root),
+        "states": inputs.states(spark, root), "demographics": inputs.demographics(spark, root),
+        "arrivals": inputs.arrivals(spark, root), "departures": inputs.departures(spark, root),
+    }
+
+
+def csv_inputs(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    """The six inputs from raw CSV files in the source dialect, keyed like
+    ``table_inputs``: the catalog and country list by declared schema (the catalog
+    in parallel splits), states as text, the panel with inferred types, tourism
+    with numeric year columns."""
+    return {
+        "catalog": read_csv_records(spark, paths["catalog"], schemas.CATALOG),
+        "countries": csv_scan_declared(spark, paths["countries"], schemas.COUNTRIES),
+        "states": csv_scan_strings(spark, paths["states"]),
+        "demographics": inputs.conform(csv_scan_inferred(spark, paths["demographics"]), schemas.DEMOGRAPHICS),
+        "arrivals": indicators.read_tourism_csv(spark, paths["arrivals"]),
+        "departures": indicators.read_tourism_csv(spark, paths["departures"]),
+    }
+
+
+def run_producers_on(
+    tables: dict[str, DataFrame], stage_root: str, format: str = "parquet", mode: str = "ignore",
+) -> None:
+    """Run the three producing jobs over the given inputs, staging under ``stage_root``."""
+    seismic.run_seismic_job(tables["catalog"], tables["countries"], tables["states"], stage_root, format, mode)
+    indicators.run_demographics_job(tables["demographics"], stage_root, format, mode)
+    indicators.run_tourism_job(tables["arrivals"], tables["departures"], stage_root, format, mode)
+
+
+def run_curated_from_csv(
+    spark: SparkSession, paths: dict[str, str], work: str, snapshot_format: str = "json",
+    snapshot_options: dict | None = None,
+) -> str:
+    """The whole flow from raw files: read the six CSV sources, stage the producers'
+    outputs, join them and publish the snapshot. Returns the snapshot target."""
+    stage_root = f"{work}/stage"
+    run_producers_on(csv_inputs(spark, paths), stage_root)
+    result = panel.curated_join(*read_staged(spark, stage_root))
+    target = f"{work}/curated"
+    publish_snapshot(result, target, snapshot_format, snapshot_options)
+    return target
 
 
 def read_staged(spark: SparkSession, stage_root: str, format: str = "parquet") -> list[DataFrame]:
