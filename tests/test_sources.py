@@ -142,3 +142,17 @@ def test_write_all_releases_cache_on_failure(spark):
     except RuntimeError:
         pass
     assert seen == [True] and not df.is_cached
+
+
+def test_splittable_reader_binds_by_position(spark):
+    path = _local(run_folder(spark, "test-split")) + "/cat.csv"
+    # Rows made up for the test: a trailing extra column, a non-numeric record number,
+    # a short row, a blank line and a CRLF line end.
+    _write_cp1250(path, 'id_num,name,note,extra\r\n'
+                        '1,Šibenik,"a\nb",ignored\r\n'
+                        'x2,bad id,n\r\n'
+                        '\r\n'
+                        '3,short\r\n')
+    schema = schemas._struct(("id_num", schemas.L), ("name", schemas.S), ("note", schemas.S))
+    rows = sorted(read_csv_records(spark, path, schema).collect(), key=lambda r: (r.name or ""))
+    assert [tuple(r) for r in rows] == [(None, "bad id", "n"), (3, "short", None), (1, "Šibenik", "a\nb")]
