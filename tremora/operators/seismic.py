@@ -134,11 +134,13 @@ def top_by_year(stats: DataFrame, n: int = 10) -> DataFrame:
     return ranked.where(F.col("rank") <= n)
 
 
-def approx_median_mag(rows: DataFrame, keys: list[str], accuracy: int = 10_000) -> DataFrame:
-    """Per group with a numeric mag: exact count ``n`` and an approximate median.
+def approx_median_mag(rows: DataFrame, keys: list[str], accuracy: int = 1_000) -> DataFrame:
+    """Per group with a numeric mag: exact count ``n`` and an approximate median
+    whose rank is within ``n / accuracy`` of the middle (0.1% by default).
 
     ``percentile_approx`` keeps a bounded quantile summary per group and merges
-    them map-side, so a hot group never gathers its values in one place.
+    them map-side, so a hot group never gathers its values in one place; the
+    summary's size grows with ``accuracy``.
     """
     value: Column = parse_double(F.col("mag"))
     return (

@@ -125,10 +125,15 @@ def multi_country_events(spark: SparkSession, root: str) -> DataFrame:
     catalog, countries, states = _inputs(spark, root)
     events = catalog.select("id_num", "place")
     rows = attribution.attributed(events, countries, states, ["id_num", "place"])
-    per_event = rows.groupBy("id_num").agg(
+    # Matches per (record, country) first, then per record: two plain aggregations
+    # instead of a distinct count, which would duplicate every row.
+    per_country = rows.groupBy("id_num", "country_name").agg(
+        F.first("place").alias("place"), F.count(F.lit(1)).alias("_n")
+    )
+    per_event = per_country.groupBy("id_num").agg(
         F.first("place").alias("place"),
-        F.count_distinct("country_name").alias("num_countries"),
-        F.count(F.lit(1)).alias("num_matches"),
+        F.count(F.lit(1)).alias("num_countries"),
+        F.sum("_n").alias("num_matches"),
     )
     return per_event.where(F.col("num_countries") >= 2)
 
