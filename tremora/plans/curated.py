@@ -131,6 +131,18 @@ def curated_direct(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def curated_country_year_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """The curated join over the corrected yearly statistics: states matched as
+    whole words and each record counted once per country."""
+    stats = seismic.seismic_by_country_corrected(spark, root)
+    demo = inputs.demographics(spark, root)
+    arr, dep = inputs.arrivals(spark, root), inputs.departures(spark, root)
+    return panel.curated_join(
+        seismic_ops.quake_count_avg_mag(stats), seismic_ops.strong_quake_count(stats), panel.arrivals_long(arr),
+        panel.departures_long(dep, arr.columns), panel.net_migration(demo), panel.birth_death_rates(demo),
+    )
+
+
 # --- The same result in DuckDB SQL --------------------------------------------------
 
 CURATED_COUNTRY_YEAR_SQL = f"""
