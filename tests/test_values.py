@@ -125,3 +125,9 @@ def test_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024 * 1024)
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_float_rounding_of_magnitudes(spark):
+    df = spark.createDataFrame([("5.5000001",), ("5.51",), (" 4 ",), ("4.3.1",)], "m string")
+    got = [r.f for r in df.select(parse_float(F.col("m")).alias("f")).collect()]
+    assert got[0] == 5.5 and got[1] > 5.5 and got[2] == 4.0 and got[3] is None
