@@ -248,13 +248,12 @@ def attributed_distinct(
 
 
 def unattributed(events: DataFrame, countries: DataFrame, states: DataFrame, key: str = "id_num") -> DataFrame:
-    """Events that match no country and no state (NULL places included)."""
-    no_country = occurrence_join(
-        events, "place", country_dimension(countries), ["country_name"],
-        country_condition(F.col("place"), F.col("country_name")), how="left_anti", key=key,
+    """Events that match no country and no state (NULL places included): one
+    left-anti join against the combined dimension."""
+    cond = F.when(F.col("_is_country"), country_condition(F.col("place"), F.col("_needle"))).otherwise(
+        _prepared_state_condition(F.col("_code"), F.col("_needle"), F.col("_padded_needle"))
     )
-    sdim = state_dimension(states).withColumn("_padded_name", F.concat(F.lit(" "), F.col("state_name"), F.lit(" ")))
-    cond = _prepared_state_condition(F.col("state_code"), F.col("state_name"), F.col("_padded_name"))
-    kept = occurrence_join(with_place_parts(no_country), "place", sdim, ["state_code", "state_name"], cond,
+    dim = attribution_dimension(countries, states)
+    kept = occurrence_join(with_place_parts(events), "place", dim, ["_needle", "_code"], cond,
                            how="left_anti", key=key)
     return kept.select(*events.columns)
