@@ -49,6 +49,8 @@ def test_decode_edge_cases(spark):
         (4, b'{"text": "a\xff", "user": "x"}', None, None),
         (5, b'{"user": "x", "lang": "en"}', None, "x"),
         (6, None, None, None),
+        (7, b'{"text": "a", "user": "b"} junk', None, None),
+        (8, b' {"text": "a", "user": "b"}\n', "a", "b"),
     ]
     df = spark.createDataFrame([(i, v) for i, v, _, _ in rows], "offset bigint, value binary")
     got = {r.offset: (r.text, r.user) for r in ops.decoded(df, keep=("offset",)).collect()}

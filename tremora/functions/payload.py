@@ -19,14 +19,21 @@ from pyspark.sql import types as T
 from tremora.schemas import PAYLOAD
 
 
+def _ends_as_object(value: Column) -> Column:
+    """The text's last non-blank character closes an object. Spark's JSON reader
+    ignores text after the first complete value; this rejects such trailing text."""
+    return value.cast("string").rlike(r"\}[ \t\n\r]*$")
+
+
 def decode_payload(value: Column) -> Column:
     """Payload bytes as ``struct<text, user>``.
 
-    Bytes that are not valid UTF-8 or not a JSON object give NULL fields; a missing
-    or null field gives NULL; a field holding another JSON value gives its JSON text.
+    Bytes that are not valid UTF-8 or not a JSON object (trailing text included)
+    give NULL fields; a missing or null field gives NULL; a field holding another
+    JSON value gives its JSON text.
     """
     parsed = F.from_json(value.cast("string"), PAYLOAD)
-    return F.when(F.is_valid_utf8(value), parsed)
+    return F.when(F.is_valid_utf8(value) & _ends_as_object(value), parsed)
 
 
 def payload_checks(value: Column) -> tuple[Column, Column, Column]:
@@ -37,7 +44,7 @@ def payload_checks(value: Column) -> tuple[Column, Column, Column]:
     """
     doc = F.try_parse_json(value.cast("string"))
     malformed = F.coalesce(
-        value.isNull() | ~F.is_valid_utf8(value) | doc.isNull()
+        value.isNull() | ~F.is_valid_utf8(value) | ~_ends_as_object(value) | doc.isNull()
         | ~F.schema_of_variant(doc).startswith("OBJECT<"),
         F.lit(True),
     )
