@@ -1,0 +1,17 @@
+"""Intermediate tables written to the cluster's shared folder, so that lost executors cost nothing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from tremora.workspace import run_folder
+
+
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written once as Parquet under the shared working folder and read back.
+
+    Later steps start from the files: nothing before them is computed again.
+    """
+    path = run_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
