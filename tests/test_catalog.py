@@ -48,8 +48,8 @@ def test_quarantine_matches_python(spark):
 
 def test_clean_and_failures_partition_the_catalog(spark):
     cat = inputs.catalog(spark, data_root("sf0.001"))
-    failed = {r.id_num for r in ops.failures(cat).collect()}
-    clean = {r.id_num for r in ops.clean(cat).collect()}
+    failed = {r.id_num for r in ops.failures(ops.checked(cat)).collect()}
+    clean = {r.id_num for r in ops.clean(ops.checked(cat)).collect()}
     assert not failed & clean
     assert failed | clean == {r.id_num for r in cat.select("id_num").collect()}
 
@@ -88,18 +88,19 @@ def _bucket_files(path: str) -> dict[str, set[str]]:
     return out
 
 
-def test_merge_rewrites_only_touched_buckets(spark):
+def test_merge_appends_newer_revisions_only(spark):
     cat = inputs.catalog(spark, data_root("sf0.001"))
     path = f"{run_folder(spark, 'test-store')}/store"
     ops.create_store(cat.where("id_num < 800"), path)
     before = _bucket_files(path)
     batch = cat.where("id_num >= 800").orderBy("id_num").limit(3)
-    touched = {f"id_bucket={r.b}" for r in batch.select(ops.id_bucket(ops.STORE_BUCKETS).alias("b")).collect()}
     ops.merge_into_store(spark, path, batch)
     after = _bucket_files(path)
-    for d, files in before.items():
-        if d not in touched:
-            assert after[d] == files
-    assert all(after[d] != before.get(d) for d in touched)
+    assert all(files <= after[d] for d, files in before.items())
+    assert after != before
+    ops.merge_into_store(spark, path, batch)
+    assert _bucket_files(path) == after
     want = ops.latest_versions(cat.where("id_num < 800").unionByName(batch))
     assert sorted(map(tuple, ops.read_store(spark, path).collect())) == sorted(map(tuple, want.collect()))
+    ops.compact_store(spark, path)
+    assert sorted(map(tuple, ops.read_store(spark, path).collect())) == sorted(map(tuple, want.collect()))

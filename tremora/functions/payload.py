@@ -16,42 +16,45 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tremora.schemas import PAYLOAD
 
+#: A mark parsed behind the payload: it is found only where the payload is one complete value.
+_END = ',{"text":"end"}]'
 
-def _ends_as_object(value: Column) -> Column:
-    """The text's last non-blank character closes an object. Spark's JSON reader
-    ignores text after the first complete value; this rejects such trailing text."""
-    return value.cast("string").rlike(r"\}[ \t\n\r]*$")
+
+def _one_object(value: Column, field_type: str) -> Column:
+    """``text`` and ``user`` of a payload that is one complete JSON object, else NULL.
+
+    Spark's JSON reader ignores what follows the first complete value. The payload is
+    therefore read as the first of two array elements, of which the second must be the mark.
+    """
+    parsed = F.from_json(
+        F.concat(F.lit("["), value.cast("string"), F.lit(_END)), f"array<struct<text: {field_type}, user: {field_type}>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    whole = F.is_valid_utf8(value) & (F.size(parsed) == 2) & (F.get(parsed, F.lit(1))["text"].cast("string") == "end")
+    return F.when(whole, F.get(parsed, F.lit(0)))
 
 
 def decode_payload(value: Column) -> Column:
     """Payload bytes as ``struct<text, user>``.
 
-    Bytes that are not valid UTF-8 or not a JSON object (trailing text included)
-    give NULL fields; a missing or null field gives NULL; a field holding another
-    JSON value gives its JSON text.
+    Bytes that are not valid UTF-8 or not one complete JSON object (trailing text
+    included) give NULL fields; a missing or null field gives NULL; a field holding
+    another JSON value gives its JSON text.
     """
-    parsed = F.from_json(value.cast("string"), PAYLOAD)
-    return F.when(F.is_valid_utf8(value) & _ends_as_object(value), parsed)
+    return _one_object(value, "string")
 
 
 def payload_checks(value: Column) -> tuple[Column, Column, Column]:
     """``(malformed, no_text, no_user)`` flags of a payload.
 
-    Malformed: NULL, not valid UTF-8, or not one JSON object. ``no_text`` and
+    Malformed: NULL, not valid UTF-8, or not one complete JSON object. ``no_text`` and
     ``no_user``: the object lacks the field, or holds null or a non-string in it.
     """
-    doc = F.try_parse_json(value.cast("string"))
-    malformed = F.coalesce(
-        value.isNull() | ~F.is_valid_utf8(value) | ~_ends_as_object(value) | doc.isNull()
-        | ~F.schema_of_variant(doc).startswith("OBJECT<"),
-        F.lit(True),
-    )
+    fields = _one_object(value, "variant")
+    malformed = fields.isNull()
 
     def not_string(field: str) -> Column:
-        kind = F.schema_of_variant(F.variant_get(doc, f"$.{field}", "variant"))
-        return ~malformed & F.coalesce(kind != F.lit("STRING"), F.lit(True))
+        return ~malformed & F.coalesce(F.schema_of_variant(fields[field]) != F.lit("STRING"), F.lit(True))
 
     return malformed, not_string("text"), not_string("user")
 

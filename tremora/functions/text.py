@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 def strip_spaces(c: Column) -> Column:
     """Remove leading and trailing U+0020 spaces only; tabs and no-break spaces stay."""
-    return F.regexp_replace(c, r"^ +| +$", "")
+    return F.trim(c)
 
 
 def trim_whitespace(c: Column) -> Column:

@@ -4,6 +4,7 @@ DataFrames alike."""
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from tremora.functions.payload import decode_payload, encode_payload, full_text, payload_checks
 from tremora.functions.text import contains_all_any
-from tremora.operators.dimension import fits_broadcast
 
 # Keyword monitor: a post must mention all of the first terms and one of the second.
 QUAKE_WORDS = ["earthquake"]
@@ -21,8 +21,6 @@ MAGNITUDE_WORDS = ["magnitude", "mag"]
 TRACK_TERMS = ["earthquake", "earthquakes", "quake", "magnitude", "mag"]
 TRACK_LANGUAGES = ["en"]
 
-ALLOWLIST_BROADCAST_ROWS = 100_000
-
 
 def decoded(messages: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Envelope columns ``keep`` plus the payload's ``text`` and ``user``."""
@@ -43,14 +41,9 @@ def account_allowlist(accounts: DataFrame) -> DataFrame:
     return accounts.select("user").where(F.col("user").isNotNull()).distinct()
 
 
-def allowlisted(posts: DataFrame, allowlist: DataFrame, max_broadcast_rows: int = ALLOWLIST_BROADCAST_ROWS) -> DataFrame:
-    """Posts whose ``user`` equals an allow-listed name exactly (a semi-join).
-
-    The list is broadcast when its checked size allows; otherwise it is a
-    shuffled semi-join.
-    """
-    side = F.broadcast(allowlist) if fits_broadcast(allowlist, max_broadcast_rows) else allowlist
-    return posts.join(side, "user", "left_semi")
+def allowlisted(posts: DataFrame, allowlist: DataFrame) -> DataFrame:
+    """Posts whose ``user`` equals an allow-listed name exactly (a semi-join)."""
+    return posts.join(allowlist, "user", "left_semi")
 
 
 def status_messages(statuses: DataFrame, keep: Sequence[str] = ("status_id",)) -> DataFrame:
@@ -65,7 +58,7 @@ def status_messages(statuses: DataFrame, keep: Sequence[str] = ("status_id",)) -
 def mentions_terms(text: Column, terms: Sequence[str] = TRACK_TERMS) -> Column:
     """``text`` holds one of ``terms`` as a whole word (maximal run of ASCII letters,
     digits and underscore), ignoring ASCII case."""
-    alternatives = "|".join(t.replace("\\", "\\\\") for t in terms)
+    alternatives = "|".join(re.escape(t) for t in terms)
     return F.coalesce(text.rlike(f"(?i)(?<![A-Za-z0-9_])(?:{alternatives})(?![A-Za-z0-9_])"), F.lit(False))
 
 
@@ -80,8 +73,9 @@ def with_payload(messages: DataFrame) -> DataFrame:
     return messages.withColumn("value", encode_payload(F.col("text"), F.col("user")))
 
 
-def message_failures(messages: DataFrame) -> DataFrame:
-    """One row per (record, failed check): ``malformed``, ``no_text``, ``no_user``."""
+def checked_messages(messages: DataFrame) -> DataFrame:
+    """Records with ``reasons``, the checks they fail (``malformed``, ``no_text``, ``no_user``),
+    and the post they decode to."""
     malformed, no_text, no_user = payload_checks(F.col("value"))
     reasons = F.filter(
         F.array(
@@ -90,13 +84,17 @@ def message_failures(messages: DataFrame) -> DataFrame:
         ),
         lambda r: r.isNotNull(),
     )
-    return messages.select(
-        "partition", "offset", F.explode(reasons).alias("reason"),
+    return decoded(messages.withColumn("reasons", reasons), ("partition", "offset", "timestamp", "value", "reasons"))
+
+
+def message_failures(checked: DataFrame) -> DataFrame:
+    """One row per (record, failed check) of ``checked_messages``."""
+    return checked.select(
+        "partition", "offset", F.explode("reasons").alias("reason"),
         F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )
 
 
-def valid_messages(messages: DataFrame) -> DataFrame:
-    """Records that decode to a post with text and author."""
-    malformed, no_text, no_user = payload_checks(F.col("value"))
-    return decoded(messages.where(~(malformed | no_text | no_user)))
+def valid_messages(checked: DataFrame) -> DataFrame:
+    """The records of ``checked_messages`` that decode to a post with text and author."""
+    return checked.where(F.size("reasons") == 0).select("partition", "offset", "timestamp", "text", "user")

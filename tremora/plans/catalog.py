@@ -22,9 +22,12 @@ def catalog_projection(spark: SparkSession, root: str) -> DataFrame:
 
 def run_catalog_quarantine(catalog: DataFrame, clean_path: str, quarantine_path: str) -> None:
     """Records passing every check go to ``clean_path``; one row per failed check
-    goes to ``quarantine_path``."""
-    ops.clean(catalog).write.mode("errorifexists").parquet(clean_path)
-    ops.failures(catalog).write.mode("errorifexists").parquet(quarantine_path)
+    goes to ``quarantine_path``. Every record is read and checked once."""
+    path = run_folder(catalog.sparkSession, "checked-catalog")
+    ops.checked(catalog).write.parquet(path)
+    checked = catalog.sparkSession.read.parquet(path)
+    ops.clean(checked).write.mode("errorifexists").parquet(clean_path)
+    ops.failures(checked).write.mode("errorifexists").parquet(quarantine_path)
 
 
 def catalog_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -34,7 +34,7 @@ def table_inputs(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def csv_inputs(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+def csv_inputs(spark: SparkSession, paths: dict[str, str], tourism_header: dict | None = None) -> dict[str, DataFrame]:
     """The six inputs from raw CSV files in the source dialect, keyed like
     ``table_inputs``: the catalog and country list by declared schema (the catalog
     in parallel splits), states as text, the panel with inferred types, tourism
@@ -44,8 +44,8 @@ def csv_inputs(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFram
         "countries": csv_scan_declared(spark, paths["countries"], schemas.COUNTRIES),
         "states": csv_scan_strings(spark, paths["states"]),
         "demographics": inputs.conform(csv_scan_inferred(spark, paths["demographics"]), schemas.DEMOGRAPHICS),
-        "arrivals": indicators.read_tourism_csv(spark, paths["arrivals"]),
-        "departures": indicators.read_tourism_csv(spark, paths["departures"]),
+        "arrivals": indicators.read_tourism_csv(spark, paths["arrivals"], **(tourism_header or {})),
+        "departures": indicators.read_tourism_csv(spark, paths["departures"], **(tourism_header or {})),
     }
 
 
@@ -60,12 +60,13 @@ def run_producers_on(
 
 def run_curated_from_csv(
     spark: SparkSession, paths: dict[str, str], work: str, snapshot_format: str = "json",
-    snapshot_options: dict | None = None,
+    snapshot_options: dict | None = None, tourism_header: dict | None = None,
 ) -> str:
     """The whole flow from raw files: read the six CSV sources, stage the producers'
-    outputs, join them and publish the snapshot. Returns the snapshot target."""
+    outputs, join them and publish the snapshot. ``tourism_header`` names the columns of the
+    tourism files (see ``indicators.read_tourism_csv``). Returns the snapshot target."""
     stage_root = f"{work}/stage"
-    run_producers_on(csv_inputs(spark, paths), stage_root)
+    run_producers_on(csv_inputs(spark, paths, tourism_header), stage_root)
     result = panel.curated_join(*read_staged(spark, stage_root))
     target = f"{work}/curated"
     publish_snapshot(result, target, snapshot_format, snapshot_options)
@@ -133,8 +134,12 @@ def curated_direct(spark: SparkSession, root: str) -> DataFrame:
 
 def curated_country_year_corrected(spark: SparkSession, root: str) -> DataFrame:
     """The curated join over the corrected yearly statistics: states matched as
-    whole words and each record counted once per country."""
-    stats = seismic.seismic_by_country_corrected(spark, root)
+    whole words and each record counted once per country. The statistics hold both
+    seismic measures, so they are computed once and read twice."""
+    path = run_folder(spark, "corrected-statistics")
+    corrected = seismic.seismic_by_country_corrected(spark, root)
+    corrected.write.parquet(path)
+    stats = spark.read.schema(corrected.schema).parquet(path)
     demo = inputs.demographics(spark, root)
     arr, dep = inputs.arrivals(spark, root), inputs.departures(spark, root)
     return panel.curated_join(

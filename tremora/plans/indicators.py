@@ -81,15 +81,20 @@ def tourism_by_country(spark: SparkSession, root: str) -> DataFrame:
     return a.unionByName(d)
 
 
-def read_tourism_csv(spark: SparkSession, path: str, first: int = panel.FIRST_YEAR, last: int = panel.LAST_YEAR) -> DataFrame:
+def read_tourism_csv(spark: SparkSession, path: str, first: int = panel.FIRST_YEAR, last: int = panel.LAST_YEAR,
+                     name_column: str = "country_name", year_prefix: str = "y") -> DataFrame:
     """A wide tourism CSV file: ``country_name`` and the year columns as doubles.
 
+    ``name_column`` and ``year_prefix`` describe the file's header; the published downloads
+    have ``Country Name`` and plain years (an empty prefix).
+
     Every column is read as text (no inference pass) and the year columns are
     then cast, so large counts come back exactly.
     """
     years = panel.year_columns(first, last)
     wide = csv_scan_strings(spark, path)
-    return panel.cast_columns(wide.select("country_name", *years), years)
+    named = [F.col(f"`{year_prefix}{year[1:]}`").alias(year) for year in years]
+    return panel.cast_columns(wide.select(F.col(f"`{name_column}`").alias("country_name"), *named), years)
 
 
 def arrivals_long(spark: SparkSession, root: str) -> DataFrame:

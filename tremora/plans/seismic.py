@@ -127,11 +127,9 @@ def multi_country_events(spark: SparkSession, root: str) -> DataFrame:
     rows = attribution.attributed(events, countries, states, ["id_num", "place"])
     # Matches per (record, country) first, then per record: two plain aggregations
     # instead of a distinct count, which would duplicate every row.
-    per_country = rows.groupBy("id_num", "country_name").agg(
-        F.first("place").alias("place"), F.count(F.lit(1)).alias("_n")
-    )
-    per_event = per_country.groupBy("id_num").agg(
-        F.first("place").alias("place"),
+    # ``place`` follows from ``id_num``; as a key it keeps both in hash tables.
+    per_country = rows.groupBy("id_num", "place", "country_name").agg(F.count(F.lit(1)).alias("_n"))
+    per_event = per_country.groupBy("id_num", "place").agg(
         F.count(F.lit(1)).alias("num_countries"),
         F.sum("_n").alias("num_matches"),
     )

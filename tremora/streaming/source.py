@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tremora.schemas import ENVELOPE
+from tremora.sources.tables import table_path
+from tremora.workspace import is_folder
 
 
 def message_stream(
@@ -35,10 +37,13 @@ def table_stream(
     spark: SparkSession, folder: str, table: str, schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the Parquet file ``<table>.parquet`` inside ``folder``.
+    """Stream the Parquet table ``<table>.parquet`` inside ``folder``.
 
-    A file stream needs a folder as its base path, so the folder is streamed with
-    a file-name filter.
+    A table stored as a folder of part files is streamed itself. A file stream needs a
+    folder as its base path, so a table in a single file is picked by name from ``folder``.
     """
+    path = table_path(folder, table)
+    if is_folder(spark, path):
+        return message_stream(spark, path, "parquet", schema=schema, max_files_per_trigger=max_files_per_trigger)
     return message_stream(spark, folder, "parquet", schema=schema, file_glob=f"{table}.parquet",
                           max_files_per_trigger=max_files_per_trigger)

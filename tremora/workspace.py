@@ -40,6 +40,13 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a Hadoop path (any scheme) is a folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Hadoop path (any scheme) exists."""
     jvm = spark.sparkContext._jvm
