@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tremora.llm.byte_bpe import encode_texts, read_ranks
 from tremora.llm.languages import identify_languages, train_languages
-from tremora.llm.mixing import label_quality, mix_sources
+from tremora.llm.mixing import drawn_identity, label_quality, mix_sources
 from tremora.llm.near_duplicates import near_duplicates
 from tremora.llm.secrets import redact_secrets
 from tremora.llm.stored import stored
@@ -25,16 +25,17 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     ``lang`` becomes the predicted language. The languages are learnt from the labelled documents.
     """
-    found = identify_languages(docs, train_languages(docs))
-    return found.where("lang_pred <> 'und'").withColumn("lang", F.col("lang_pred")).select(*docs.columns)
+    others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("document")
+    found = identify_languages(docs.select("text", others), train_languages(docs)).where("lang_pred <> 'und'")
+    own = {"text": F.col("text"), "lang": F.col("lang_pred").alias("lang")}
+    return found.select(*[own.get(c, F.col(f"document.`{c}`")) for c in docs.columns])
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates; of rows with the same id and text, one stays."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    text = F.xxhash64("text")
-    once = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id"))).withColumn("same_text", text)
-    return once.dropDuplicates(["doc_id", "same_text"]).select(*docs.columns)
+    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("__kept"))
+    once = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi").withColumn("__text", F.xxhash64("text"))
+    return once.dropDuplicates(["doc_id", "__text"]).drop("__text")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,12 +45,16 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents as often as the mix takes them: sources weigh 1, 2, 3 in turn, good labels come first."""
+    """Documents as often as the mix takes them: sources weigh 1, 2, 3 in turn, good labels come first.
+
+    Rows alike in id, source and text are drawn one by one and returned as copies of one of them.
+    """
     quality = label_quality(read_table(spark, sf_dir, "labels"))
-    mix = mix_sources(docs, quality=quality).where("copies > 0").select(
-        F.col("doc_id").alias("mixed_id"), F.col("source").alias("mixed_source"), "size", "copies").distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & F.col("source").eqNullSafe(F.col("mixed_source"))
-    return docs.join(mix, same).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*docs.columns)
+    times = mix_sources(docs, quality=quality).where("copies > 0").groupBy(F.col("text_hash").alias("__drawn")).agg(
+        F.sum("copies").cast("int").alias("__times"))
+    once = docs.withColumn("__row", drawn_identity()).dropDuplicates(["__row"])
+    copies = F.explode(F.sequence(F.lit(1), F.col("__times"))).alias("__copy")
+    return once.join(times, F.col("__row") == F.col("__drawn")).select(*[f"`{c}`" for c in docs.columns], copies).drop("__copy")
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

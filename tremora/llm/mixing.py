@@ -17,6 +17,7 @@ from tremora.sources.tables import read_table
 #: Each source's documents are summed in this many ranges of their keys, so that running
 #: totals of a source need not pass through one task.
 RANGES = 1024
+SEED = 17
 
 
 def word_count(text: Column) -> Column:
@@ -53,9 +54,14 @@ def cycled_weights(sizes: DataFrame, weights: tuple[int, ...] = (1, 2, 3)) -> Da
     return sizes.select("source", F.element_at(F.array(*map(F.lit, weights)), (place % len(weights) + 1).cast("int")).cast("double").alias("weight"))
 
 
+def drawn_identity(seed: int = SEED) -> Column:
+    """What the draw knows a document by: a hash of id, source and text. Nulls differ from any value."""
+    return F.xxhash64(F.isnull("doc_id"), "doc_id", F.isnull("source"), "source", "text", F.lit(seed))
+
+
 def mix_sources(
     docs: DataFrame, weights: tuple[int, ...] | DataFrame = (1, 2, 3), quality: DataFrame | None = None,
-    most_repeats: int = 3, seed: int = 17,
+    most_repeats: int = 3, seed: int = SEED,
 ) -> DataFrame:
     """How often each document enters the mix: ``doc_id``, ``text_hash``, ``source``, ``size`` (words),
     ``source_size``, ``target``, ``copies`` and ``taken`` (words, copies counted).
@@ -64,11 +70,10 @@ def mix_sources(
     ``quality`` gives ``doc_id`` and a positive ``quality``, the rate of the document's key
     (1 for documents without one). A source's last document is taken if more than half of it
     fits, so a source misses its target by half a document at most. Keys depend only on
-    ``doc_id``, text and ``seed``: reruns agree. Documents without words are never taken; a
+    ``doc_id``, source, text and ``seed``: reruns agree. Documents without words are never taken; a
     null source is a source of its own; repeated rows are drawn one by one.
     """
-    identity = F.xxhash64(F.col("doc_id"), F.col("text"), F.lit(seed))
-    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), identity.alias("text_hash"))
+    rows = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), drawn_identity(seed).alias("text_hash"))
     if quality is not None:
         rates = quality.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("quality").alias("rate"))
         rows = rows.join(rates, "doc_id", "left")
