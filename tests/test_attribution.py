@@ -7,6 +7,7 @@ import datetime as dt
 import re
 from collections import Counter
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -109,6 +110,15 @@ def test_gram_join_equals_broadcast(spark):
     assert sorted(anti_small.collect()) == sorted(anti_large.collect())
 
 
+@pytest.mark.parametrize("whole_word", [False, True])
+def test_attribution_is_the_same_for_large_dimensions(spark, whole_word):
+    events, countries, states = _frames(spark)
+    for operator in (attribution.attributed, attribution.attributed_distinct):
+        small = operator(events, countries, states, ["id_num"], whole_word=whole_word)
+        large = operator(events, countries, states, ["id_num"], whole_word=whole_word, max_broadcast_rows=0)
+        assert sorted(small.collect()) == sorted(large.collect())
+
+
 def _word_hit(place: str, term: str, bearing_guard: bool) -> bool:
     for m in re.finditer(re.escape(term), place):
         s, e = m.start(), m.end()

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremora.functions.text import mask_words, occurs_as_word, strip_spaces
-from tremora.operators.dimension import DEFAULT_BROADCAST_ROWS, fits_broadcast, occurrence_join, spread
+from tremora.operators.dimension import DEFAULT_BROADCAST_ROWS, fits_broadcast, occurrence_join
 
 UNITED_STATES = "United States"
 BEARING_MARKER = "km NE "
@@ -244,7 +244,7 @@ def attributed_distinct(
     cond = F.coalesce(country_condition(place, F.col("_name")), F.lit(False)) | (
         F.col("_is_us") & F.exists("_states", state_hit)
     )
-    return spread(with_place_parts(events)).join(F.broadcast(dim), cond).select(*keep)
+    return with_place_parts(events).join(F.broadcast(dim), cond).select(*keep)
 
 
 def unattributed(events: DataFrame, countries: DataFrame, states: DataFrame, key: str = "id_num") -> DataFrame:

@@ -7,7 +7,9 @@ dimension is broadcast only after its row count is checked. Beyond the limit,
 candidate pairs come from an equi-join on the first characters of each name
 against the character grams of the text, and the exact condition is then applied
 to those candidates only; that plan shuffles but never needs the dimension in
-memory, and it never forms all pairs.
+memory, and it never forms all pairs. Names are keyed by as many characters as they
+have, up to eight, and grams with which no name starts are dropped before the
+shuffle, so common short grams reach it only where they are names themselves.
 """
 
 from __future__ import annotations
@@ -18,23 +20,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_BROADCAST_ROWS = 100_000
-GRAM = 2
-
-
-def spread(facts: DataFrame) -> DataFrame:
-    """``facts`` spread round-robin over more tasks when its scan yields fewer
-    partitions than the cluster has cores (a small file of one row group is one task).
-
-    Testing every fact row against every dimension row is CPU work. A large input
-    already has many partitions and is left as it is, so no shuffle is added; a
-    small one is spread to at most eight times its partitions, so a big cluster
-    does not split a small input into thousands of tiny tasks.
-    """
-    if facts.isStreaming:
-        return facts
-    cores = facts.sparkSession.sparkContext.defaultParallelism
-    have = facts.rdd.getNumPartitions()
-    return facts.repartition(min(cores, 8 * have)) if have < cores else facts
+#: Lengths of the grams that names are keyed by; each name takes the longest that fits.
+GRAMS = (8, 4, 2, 1, 0)
+#: Hash values of grams that names start with, at most: a broadcast table of whole numbers.
+GRAM_HASHES = 1 << 20
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
@@ -42,35 +31,39 @@ def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bo
     return dim.limit(max_rows + 1).count() <= max_rows
 
 
-def _text_grams(text: Column, k: int) -> Column:
-    """Distinct ``k``-character substrings of ``text``."""
-    last = F.greatest(F.length(text) - F.lit(k - 1), F.lit(1))
-    return F.array_distinct(
-        F.transform(F.sequence(F.lit(1), last), lambda i: F.substr(text, i, F.lit(k)))
-    )
+def _text_grams(text: Column) -> Column:
+    """Distinct substrings of ``text`` of the lengths in ``GRAMS``."""
+    def of_length(k: int) -> Column:
+        last = F.greatest(F.length(text) - F.lit(k - 1), F.lit(1))
+        return F.transform(F.sequence(F.lit(1), last), lambda i: F.substr(text, i, F.lit(k)))
 
+    return F.array_distinct(F.concat(*[of_length(k) if k else F.array(F.lit("")) for k in GRAMS]))
 
-def _gram_candidates(
-    facts: DataFrame, text: str, dim: DataFrame, needles: Sequence[str], k: int = GRAM,
-) -> DataFrame:
+
+def _name_gram(name: Column) -> Column:
+    """The first characters of ``name``, as many as the longest gram that fits."""
+    size = F.coalesce(*[F.when(F.length(name) >= k, F.lit(k)) for k in GRAMS])
+    return F.substr(name, F.lit(1), size)
+
+
+def _gram_candidates(facts: DataFrame, text: str, dim: DataFrame, needles: Sequence[str]) -> DataFrame:
     """Fact-dimension pairs where some needle column's value occurs in ``text``.
 
     Each pair appears once: a pair found through one needle is not produced again
-    through a later one, and the grams of a text are distinct.
+    through a later one, a name has one gram, and the grams of a text are distinct.
     """
+    bucket = F.pmod(F.xxhash64("_gram"), F.lit(GRAM_HASHES)).alias("_bucket")
+    grams = facts.where(F.col(text).isNotNull()).withColumn("_gram", F.explode(_text_grams(F.col(text))))
     parts = []
     for i, needle in enumerate(needles):
-        earlier = [F.col(text).contains(F.col(n)) for n in needles[:i]]
-        long_dim = dim.where(F.length(needle) >= k).withColumn("_gram", F.substr(F.col(needle), F.lit(1), F.lit(k)))
-        short_dim = dim.where(F.length(needle) < k)
-        exploded = facts.withColumn("_gram", F.explode(_text_grams(F.col(text), k)))
-        long_pairs = exploded.join(long_dim, "_gram").drop("_gram")
-        # Needles shorter than a gram are strings of at most k-1 characters: a
-        # set bounded by the alphabet, broadcast as a small table.
-        short_pairs = facts.join(F.broadcast(short_dim), F.col(text).contains(F.col(needle)))
-        pairs = long_pairs.unionByName(short_pairs).where(F.col(text).contains(F.col(needle)))
-        for cond in earlier:
-            pairs = pairs.where(~F.coalesce(cond, F.lit(False)))
+        names = dim.where(F.col(needle).isNotNull()).withColumn("_gram", _name_gram(F.col(needle)))
+        used = names.select(bucket).distinct()
+        pairs = (
+            grams.select("*", bucket).join(F.broadcast(used), "_bucket", "left_semi").drop("_bucket")
+            .join(names, "_gram").drop("_gram").where(F.col(text).contains(F.col(needle)))
+        )
+        for earlier in needles[:i]:
+            pairs = pairs.where(~F.coalesce(F.col(text).contains(F.col(earlier)), F.lit(False)))
         parts.append(pairs)
     out = parts[0]
     for p in parts[1:]:
@@ -90,7 +83,7 @@ def occurrence_join(
     large to broadcast needs ``key``, a column identifying fact rows.
     """
     if fits_broadcast(dim, max_broadcast_rows):
-        return spread(facts).join(F.broadcast(dim), condition, how)
+        return facts.join(F.broadcast(dim), condition, how)
     pairs = _gram_candidates(facts, text, dim, needles).where(condition)
     if how == "inner":
         return pairs
