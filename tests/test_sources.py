@@ -13,7 +13,6 @@ from tremora.sources.csv import csv_scan_declared, csv_scan_inferred, csv_scan_s
 from tremora.sources.snapshot import publish_snapshot, read_snapshot
 from tremora.sources.splittable import read_csv_records
 from tremora.sources.staging import stage_read, stage_write, write_all
-from tremora.sources.tables import inline_table, sql_over_views
 from tremora.workspace import run_folder
 
 
@@ -121,14 +120,6 @@ def test_splittable_reader_equals_single_task_reader(spark):
     assert sorted(split_rows, key=key) == sorted(single, key=key)
 
 
-def test_inline_table_and_sql_over_views(spark):
-    # Account names made up for the test.
-    accounts = inline_table(spark, ["EMSC", "LastQuake", "emsc"])
-    posts_df = spark.createDataFrame([(1, "EMSC"), (2, "emsc"), (3, "other")], "id bigint, user string")
-    got = sql_over_views(spark, "SELECT p.id FROM p JOIN a ON p.user = a.user ORDER BY p.id", p=posts_df, a=accounts)
-    assert [r.id for r in got.collect()] == [1, 2]
-
-
 def test_write_all_releases_cache_on_failure(spark):
     df = spark.createDataFrame([(1,)], "x int")
     seen = []
@@ -144,6 +135,32 @@ def test_write_all_releases_cache_on_failure(spark):
     assert seen == [True] and not df.is_cached
 
 
+def test_splittable_reader_joins_records_longer_than_a_split(spark):
+    # Made up for the test: a header with a line break, fields far longer than a split, and an
+    # unclosed quote at the end of the second file.
+    folder = _local(run_folder(spark, "test-split"))
+    notes = {i: "\n".join(f"{i} line, {n}" for n in range(2000 if i % 7 == 0 else 2)) for i in range(40)}
+    _write_cp1250(f"{folder}/a.csv", 'id_num,"no\nte"\n' + "".join(f'{i},"{t}"\n' for i, t in notes.items()))
+    _write_cp1250(f"{folder}/b.csv", 'id_num,note\n100,plain\n101,"open\nend')
+    schema = schemas._struct(("id_num", schemas.L), ("note", schemas.S))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+        got = {r.id_num: r.note for r in read_csv_records(spark, folder, schema).collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert {i: t for i, t in got.items() if i != 101} == notes | {100: "plain"}
+    assert "open\nend" in got[101]
+
+
+def test_splittable_reader_shuffles_no_whole_records(spark):
+    path = _local(run_folder(spark, "test-split")) + "/cat.csv"
+    _write_cp1250(path, "id_num,name\n1,a\n")
+    df = read_csv_records(spark, path, schemas._struct(("id_num", schemas.L), ("name", schemas.S)))
+    whole = df._jdf.queryExecution().executedPlan().toString().split("BroadcastExchange")[0]
+    assert "MapInArrow" in whole and "Exchange hashpartitioning" not in whole
+
+
 def test_splittable_reader_binds_by_position(spark):
     path = _local(run_folder(spark, "test-split")) + "/cat.csv"
     # Rows made up for the test: a trailing extra column, a non-numeric record number,

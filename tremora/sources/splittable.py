@@ -3,23 +3,27 @@
 Spark's CSV reader accepts quoted line breaks only with ``multiLine``, which reads
 each file in a single task. This reader keeps the file splittable:
 
-1. Every split is read as raw lines; the text source keeps the undecoded bytes,
-   which are decoded from the file's code page.
-2. Whether a line starts inside a quoted field follows from the parity of the
-   quote characters before it: a running sum over the lines of its split, plus
-   the totals of the earlier splits of the same file. Per-split figures live in
-   a small table with one row per split.
-3. Lines that start and end outside quotes are whole records, the usual case.
-   Only the lines of records spanning several lines are grouped by the first
-   line of their record and joined, a small shuffle of those lines alone.
+1. A first scan counts, per split, the lines with an odd number of quotes: only those
+   open or close a record of several lines. Their sum over the earlier splits of a
+   file tells whether a split starts inside a record. That table has one row per
+   split, so it is small enough to broadcast at any size of input.
+2. A second scan puts records together from the lines of each split, in the order in
+   which the task reads them. Lines are neither shuffled nor sorted.
+3. Records that cross the end of a split come from a third scan, in which only splits
+   with such records do more than read; their pieces alone are grouped.
 4. ``from_csv`` parses each record with the declared schema.
 
 The dialect is RFC 4180 style, with quotes doubled inside quoted fields, so the
-quote count alone decides the parity.
+quote count alone decides where records end.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -29,20 +33,77 @@ from tremora.sources.csv import SOURCE_ENCODING, enable_legacy_charsets
 QUOTE = '"'
 SPLIT = ["_file", "_block"]
 
+#: A record, or the piece of one that a split holds. Pieces name the split where their record begins.
+_PIECES = "_record string, _file long, _block long, _begins long, _header boolean"
+
 
 def _ddl(schema: T.StructType) -> str:
     return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
-def _lines(spark: SparkSession, path: str, encoding: str) -> DataFrame:
-    raw = spark.read.option("lineSep", "\n").text(path)
-    line = F.decode(F.col("value").cast("binary"), encoding)
-    return raw.select(
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_row"),
-        line.alias("_line"),
-    ).withColumn("_q", F.length("_line") - F.length(F.replace(F.col("_line"), F.lit(QUOTE), F.lit(""))))
+def _splits(raw: DataFrame) -> DataFrame:
+    """One row per split: ``_inside`` (it starts within a record), ``_begun`` (the split where
+    that record begins) and ``_crosses`` (it starts or ends within a record)."""
+    quotes = F.octet_length("value") - F.octet_length(F.replace(F.col("value"), F.lit(QUOTE), F.lit("")))
+    odd = raw.groupBy(*SPLIT).agg(F.sum(quotes % 2).alias("_odd"))
+    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("_odd").over(earlier), F.lit(0))
+    return odd.select(
+        *SPLIT, (before % 2 == 1).alias("_inside"),
+        F.last(F.when(F.col("_odd") > 0, F.col("_block")), ignorenulls=True).over(earlier).alias("_begun"),
+        ((before % 2 == 1) | ((before + F.col("_odd")) % 2 == 1)).alias("_crosses"),
+    )
+
+
+def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Records and pieces from lines (``_line``, ``_file``, ``_block``, ``_inside``, ``_begun``) in file order."""
+    schema = pa.schema([("_record", pa.string()), ("_file", pa.int64()), ("_block", pa.int64()),
+                        ("_begins", pa.int64()), ("_header", pa.bool_())])
+    split, at_top = None, False
+    lines: list[str] | None = None  # of the record that is open
+    begins, header = None, False  # the split where it begins, and whether it is its file's first
+
+    def piece(whole: bool) -> dict:
+        return {"_record": "\n".join(lines), "_file": split[0], "_block": split[1],
+                "_begins": None if whole else begins, "_header": header}
+
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        text, files, blocks = batch.column(0), batch.column(1).to_numpy(), batch.column(2).to_numpy()
+        odd = pc.count_substring(text, QUOTE).to_numpy() % 2
+        cuts = (np.flatnonzero((files[1:] != files[:-1]) | (blocks[1:] != blocks[:-1])) + 1).tolist()
+        for a, b in zip([0, *cuts], [*cuts, len(files)], strict=True):
+            made = []
+            if split != (int(files[a]), int(blocks[a])):
+                if lines is not None:
+                    made.append(piece(whole=False))
+                split = int(files[a]), int(blocks[a])
+                lines = [] if batch.column(3)[a].as_py() else None
+                begins, header, at_top = batch.column(4)[a].as_py(), False, split[1] == 0
+            toggled = np.cumsum(odd[a:b]) + (lines is not None)
+            ends_inside, starts_inside = toggled % 2 == 1, (toggled - odd[a:b]) % 2 == 1
+            single = ~(starts_inside | ends_inside)
+            for i in np.flatnonzero(~single).tolist():
+                if not starts_inside[i]:
+                    lines, begins, header = [], split[1], at_top and i == 0
+                lines.append(text[a + i].as_py())
+                if not ends_inside[i]:
+                    made.append(piece(whole=begins == split[1]))
+                    lines = None
+            records = text.slice(a, b - a).filter(pa.array(single)).cast(pa.string())
+            n = len(records)
+            top = np.zeros(n, bool)
+            top[:1] = at_top and single[0]
+            at_top = False
+            if n:
+                yield pa.RecordBatch.from_arrays(
+                    [records, pa.array(np.full(n, split[0])), pa.array(np.full(n, split[1])), pa.nulls(n, pa.int64()), pa.array(top)],
+                    schema=schema)
+            if made:
+                yield pa.RecordBatch.from_pylist(made, schema=schema)
+    if lines is not None:
+        yield pa.RecordBatch.from_pylist([piece(whole=False)], schema=schema)
 
 
 def read_csv_records(
@@ -52,52 +113,27 @@ def read_csv_records(
     """Rows of the CSV files under ``path`` bound to ``schema`` by position.
 
     Fields that do not parse as their type become NULL; trailing extra fields are
-    ignored; blank lines outside quotes are skipped.
+    ignored; blank lines outside quotes are skipped. ``encoding`` must hold ASCII
+    characters as single bytes.
     """
     if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
         enable_legacy_charsets(spark)
-    in_split = Window.partitionBy(*SPLIT).orderBy("_row")
-    before = in_split.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_split.rowsBetween(Window.unboundedPreceding, 0)
-    lines = _lines(spark, path, encoding).select(
-        "*",
-        F.coalesce(F.sum("_q").over(before), F.lit(0)).alias("_q_before"),
-        F.count(F.lit(1)).over(before).alias("_n_before"),
-    )
+    raw = spark.read.option("lineSep", "\n").text(path).select(
+        F.xxhash64("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_block"), "value")
+    placed = raw.join(F.broadcast(_splits(raw)), SPLIT)
+    line = F.decode(F.col("value").cast("binary"), encoding).alias("_line")
 
-    # Quote parity at the start of each split, from the totals of earlier splits.
-    earlier = Window.partitionBy("_file").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = lines.groupBy(*SPLIT).agg(F.sum("_q").alias("_q_total")).select(
-        *SPLIT, F.coalesce(F.sum("_q_total").over(earlier), F.lit(0)).alias("_q_start")
-    )
-    lines = lines.join(splits, SPLIT)
-    total_before = F.col("_q_start") + F.col("_q_before")
-    start_key = F.struct("_block", "_row")
-    lines = lines.select(
-        "*",
-        (total_before % 2 == 0).alias("_starts"),
-        ((total_before + F.col("_q")) % 2 == 0).alias("_ends"),
-        ((F.col("_block") == 0) & (F.col("_n_before") == 0)).alias("_first_in_file"),
-    ).withColumn("_start_here", F.last(F.when(F.col("_starts"), start_key), ignorenulls=True).over(upto))
-
-    whole = lines.where(F.col("_starts") & F.col("_ends")).select(F.col("_line").alias("_record"), "_first_in_file")
-
-    # Lines continuing a record begun in an earlier split take that split's last start.
-    last_start = lines.where(F.col("_starts")).groupBy(*SPLIT).agg(F.max(start_key).alias("_last"))
-    carried = splits.select(*SPLIT).join(last_start, SPLIT, "left").select(
-        *SPLIT, F.last("_last", ignorenulls=True).over(earlier).alias("_carried")
-    )
-    pieces = lines.where(~(F.col("_starts") & F.col("_ends"))).join(carried, SPLIT).withColumn(
-        "_start", F.coalesce(F.col("_start_here"), F.col("_carried"))
-    )
-    multi = pieces.groupBy("_file", "_start").agg(
-        F.array_sort(F.collect_list(F.struct("_block", "_row", "_line"))).alias("_parts"),
-        F.max(F.col("_first_in_file") & F.col("_starts")).alias("_first_in_file"),
-    ).select(F.array_join(F.transform("_parts", lambda p: p["_line"]), "\n").alias("_record"), "_first_in_file")
+    def assembled(lines: DataFrame) -> DataFrame:
+        return lines.select(line, *SPLIT, "_inside", "_begun").mapInArrow(_assembled, _PIECES)
+
+    whole = assembled(placed).where("_begins IS NULL").select("_record", "_header")
+    crossing = assembled(placed.where("_crosses")).where("_begins IS NOT NULL").groupBy("_file", "_begins").agg(
+        F.array_sort(F.collect_list(F.struct("_block", "_record"))).alias("_parts"), F.max("_header").alias("_header"),
+    ).select(F.array_join("_parts._record", "\n").alias("_record"), "_header")
 
-    records = whole.unionByName(multi)
+    records = whole.unionByName(crossing)
     if header:
-        records = records.where(~F.col("_first_in_file"))
+        records = records.where(~F.col("_header"))
     records = records.select(F.regexp_replace("_record", "\r$", "").alias("_record")).where(F.col("_record") != "")
     options = {"sep": sep, "quote": QUOTE, "escape": QUOTE, "mode": "PERMISSIVE",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
