@@ -75,16 +75,6 @@ def departures_long(
     return unpivot_years(align_columns(departures, arrivals_columns), "departures", first, last)
 
 
-def tourism_long(arrivals: DataFrame, departures: DataFrame) -> DataFrame:
-    """Both tables in one long form: ``country_name, year, indicator, value``."""
-    a = arrivals_long(arrivals).select("country_name", "year", F.lit("arrivals").alias("indicator"),
-                                       F.col("arrivals").alias("value"))
-    d = departures_long(departures, arrivals.columns).select(
-        "country_name", "year", F.lit("departures").alias("indicator"), F.col("departures").alias("value")
-    )
-    return a.unionByName(d)
-
-
 def curated_join(
     quakes: DataFrame, strong: DataFrame, arrivals: DataFrame, departures: DataFrame,
     migrations: DataFrame, rates: DataFrame,

@@ -121,17 +121,6 @@ def curated_preview(spark: SparkSession, root: str) -> DataFrame:
     return panel.preview(curated_country_year(spark, root), cols, 20)
 
 
-def curated_direct(spark: SparkSession, root: str) -> DataFrame:
-    """The curated join computed in one plan, without staging or publishing."""
-    s = seismic.seismic_stats(spark, root)
-    demo = inputs.demographics(spark, root)
-    arr, dep = inputs.arrivals(spark, root), inputs.departures(spark, root)
-    return panel.curated_join(
-        seismic_ops.quake_count_avg_mag(s), seismic_ops.strong_quake_count(s), panel.arrivals_long(arr),
-        panel.departures_long(dep, arr.columns), panel.net_migration(demo), panel.birth_death_rates(demo),
-    )
-
-
 def curated_country_year_corrected(spark: SparkSession, root: str) -> DataFrame:
     """The curated join over the corrected yearly statistics: states matched as
     whole words and each record counted once per country. The statistics hold both

@@ -1,7 +1,7 @@
 """Readers and writers at the edges of the jobs: input tables, CSV files in the
 source dialect, write-once staged datasets and published snapshots."""
 
-from tremora.sources.tables import inline_table, read_table, sql_over_views
+from tremora.sources.tables import read_table
 from tremora.sources.csv import (
     csv_scan_declared,
     csv_scan_inferred,
@@ -14,6 +14,6 @@ from tremora.sources.snapshot import publish_snapshot, read_snapshot
 
 __all__ = [
     "csv_scan_declared", "csv_scan_inferred", "csv_scan_strings", "enable_legacy_charsets",
-    "inline_table", "publish_snapshot", "read_csv_records", "read_snapshot", "read_table", "sql_over_views",
+    "publish_snapshot", "read_csv_records", "read_snapshot", "read_table",
     "stage_read", "stage_write", "write_all",
 ]

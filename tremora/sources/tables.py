@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 
 def table_path(root: str, name: str) -> str:
@@ -13,17 +12,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read table ``name`` under ``root``; filters and projections reach the scan."""
     return spark.read.parquet(table_path(root, name))
-
-
-def inline_table(spark: SparkSession, values: list, column: str = "user") -> DataFrame:
-    """A one-column table from a short list of values, such as an allow-list
-    written into a job. Values stay exactly as given."""
-    schema = T.StructType([T.StructField(column, T.StringType(), True)])
-    return spark.createDataFrame([(v,) for v in values], schema)
-
-
-def sql_over_views(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
-    """Run ``sql`` with each keyword argument registered as a temporary view of that name."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql)
