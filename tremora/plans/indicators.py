@@ -72,8 +72,14 @@ def net_migration(spark: SparkSession, root: str) -> DataFrame:
 
 def tourism_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Staged long arrivals and departures, read back as one long table."""
+    return staged_tourism(spark, inputs.arrivals(spark, root), inputs.departures(spark, root))
+
+
+def staged_tourism(spark: SparkSession, arrivals: DataFrame, departures: DataFrame) -> DataFrame:
+    """Wide ``arrivals`` and ``departures`` reshaped, staged and read back as one long table:
+    ``country_name``, ``year``, ``indicator`` and ``value``."""
     stage = run_folder(spark, "tourism")
-    run_tourism_job(inputs.arrivals(spark, root), inputs.departures(spark, root), stage)
+    run_tourism_job(arrivals, departures, stage)
     a = read_stage(spark, stage, "arrivals").select(
         "country_name", "year", F.lit("arrivals").alias("indicator"), F.col("arrivals").alias("value"))
     d = read_stage(spark, stage, "departures").select(
