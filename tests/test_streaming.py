@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, data_root
 from tremora.operators import posts as ops
 from tremora.plans import inputs, streams
-from tremora.schemas import ENVELOPE, STATUS, TOPIC_MESSAGE
+from tremora.schemas import ENVELOPE, POST_ALERT, STATUS, TOPIC_MESSAGE
 from tremora.sources.snapshot import read_snapshot
 from tremora.streaming.source import message_stream
 from tremora.workspace import run_folder
@@ -138,3 +138,15 @@ def test_ingest_restart_sends_each_status_once(spark):
     want = streams.ingest_messages(statuses)
     assert first < published.count() == want.count()
     assert sorted(r.status_id for r in published.collect()) == sorted(r.status_id for r in want.collect())
+
+
+def test_alert_monitor_goes_on_after_a_restart(spark):
+    root, src, work = data_root("sf0.01"), run_folder(spark, "test-alert-src"), run_folder(spark, "test-alerts")
+    messages, countries = inputs.messages(spark, root), inputs.countries(spark, root)
+    middle = messages.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    for piece in (messages.where(F.col("offset") > middle), messages.where(F.col("offset") <= middle)):
+        piece.write.mode("append").parquet(src)
+        target = streams.run_alert_monitor(message_stream(spark, src), countries, work, echo=False)
+    got = read_snapshot(spark, target, POST_ALERT).collect()
+    assert got
+    assert_same_rows(got, streams.quake_post_alerts(spark, root).collect())

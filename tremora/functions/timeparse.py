@@ -20,6 +20,11 @@ def iso_instant(c: Column) -> Column:
     return F.when(c.rlike(ISO_INSTANT_PATTERN), c.try_cast("timestamp_ntz"))
 
 
+def utc_instant(c: Column) -> Column:
+    """Text as a TIMESTAMP, read as UTC whatever the session time zone; NULL when invalid."""
+    return F.when(c.rlike(ISO_INSTANT_PATTERN), F.concat(F.rtrim(c, F.lit("Z")), F.lit("Z")).try_cast("timestamp"))
+
+
 def event_year(c: Column) -> Column:
     """UTC calendar year of an ISO-8601 date-time text, NULL when it is not an instant."""
     return F.year(iso_instant(c))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora import schemas
-from tremora.operators import panel, validation
+from tremora.operators import names, panel, validation
 from tremora.plans import inputs
 from tremora.sources.csv import csv_scan_strings
 from tremora.sources.staging import stage_read, stage_write, write_all
@@ -115,13 +115,21 @@ def panel_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
     return validation.duplicate_keys(inputs.demographics(spark, root), KEYS)
 
 
-def country_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
-    sources = {
+def _named_sources(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    return {
         "demographic_rates": inputs.demographics(spark, root),
         "tourism_arrivals": inputs.arrivals(spark, root),
         "tourism_departures": inputs.departures(spark, root),
     }
-    return validation.name_mismatches(inputs.countries(spark, root), sources)
+
+
+def country_name_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return validation.name_mismatches(inputs.countries(spark, root), _named_sources(spark, root))
+
+
+def country_name_crosswalk(spark: SparkSession, root: str) -> DataFrame:
+    """The country list's spelling of every name in the panel and tourism inputs."""
+    return names.name_crosswalk(inputs.countries(spark, root), _named_sources(spark, root))
 
 
 # --- The same results in DuckDB SQL -------------------------------------------------
@@ -171,3 +179,19 @@ WHERE c.country_name NOT IN (SELECT country_name FROM {src} WHERE country_name I
 COUNTRY_NAME_MISMATCHES_SQL = " UNION ALL ".join(
     _MISMATCH_PART_SQL.format(src=s) for s in ("demographic_rates", "tourism_arrivals", "tourism_departures")
 )
+
+_NAME_WORDS_SQL = r"""list_sort(list_filter(list_distinct(regexp_extract_all(lower(strip_accents(country_name)), '[\p{L}\p{N}]+')),
+  lambda w: w NOT IN ('the', 'of', 'republic')))"""
+_NAMED_SOURCES_SQL = " UNION ".join(
+    f"SELECT '{s}' AS source, country_name FROM {s}" for s in ("demographic_rates", "tourism_arrivals", "tourism_departures"))
+COUNTRY_NAME_CROSSWALK_SQL = f"""
+WITH c AS (SELECT DISTINCT country_name, {_NAME_WORDS_SQL} AS words FROM country_areas),
+n AS (SELECT source, country_name, {_NAME_WORDS_SQL} AS words FROM ({_NAMED_SOURCES_SQL}) WHERE country_name IS NOT NULL),
+m AS (SELECT n.source, n.country_name, count(c.country_name) AS candidates, min(c.country_name) AS candidate,
+             coalesce(bool_or(c.country_name = n.country_name), false) AS listed
+      FROM n LEFT JOIN c ON c.country_name = n.country_name OR (len(n.words) > 0 AND c.words = n.words) GROUP BY ALL)
+SELECT source, country_name,
+       CASE WHEN listed THEN 'exact' WHEN candidates = 1 THEN 'spelling' WHEN candidates > 1 THEN 'ambiguous' ELSE 'none' END AS match,
+       CASE WHEN listed THEN country_name WHEN candidates = 1 THEN candidate END AS matched_name
+FROM m
+"""

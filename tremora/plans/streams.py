@@ -14,12 +14,14 @@ trigger.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tremora import schemas
-from tremora.operators import posts
+from tremora.operators import alerts, posts
 from tremora.plans import inputs
 from tremora.plans import posts as posts_jobs
 from tremora.sources.snapshot import read_snapshot
@@ -65,12 +67,13 @@ def user_window_counts(messages: DataFrame) -> DataFrame:
 
 def run_snapshot_monitor(
     result: DataFrame, work: str, trigger: dict | None = None, format: str = "json",
-    options: dict | None = None, echo: bool = True,
+    options: dict | None = None, echo: bool = True, derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> str:
     """Run a complete-mode monitor into ``work`` until the source is drained (or
-    forever with a processing-time trigger). Returns the snapshot target."""
+    forever with a processing-time trigger). Returns the snapshot target. ``derive``
+    turns the running result into what is published."""
     target = f"{work}/snapshot"
-    q = snapshot_stream(result, target, f"{work}/checkpoint", format, options, trigger, echo)
+    q = snapshot_stream(result, target, f"{work}/checkpoint", format, options, trigger, echo, derive=derive)
     q.awaitTermination()
     return target
 
@@ -85,6 +88,18 @@ def keyword_monitor(spark: SparkSession, root: str) -> DataFrame:
     return _monitor(spark, "keyword-monitor", result, window_counts_schema("num_tweets_mag_and_quake_words"))
 
 
+def run_alert_monitor(messages: DataFrame, countries: DataFrame, work: str, trigger: dict | None = None, echo: bool = True) -> str:
+    """Publish post alerts after each micro-batch. Returns the snapshot target."""
+    kept = posts.keyword_posts(posts.decoded(messages, keep=("timestamp",)))
+    return run_snapshot_monitor(alerts.mention_counts(kept, countries), work, trigger, echo=echo, derive=alerts.post_alerts)
+
+
+def quake_post_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Times when posts about an earthquake surged, with the country they mention most."""
+    target = run_alert_monitor(message_stream_of(spark, root), inputs.countries(spark, root), run_folder(spark, "post-alerts"))
+    return read_snapshot(spark, target, schemas.POST_ALERT)
+
+
 def account_monitor(spark: SparkSession, root: str) -> DataFrame:
     allow = posts.account_allowlist(inputs.accounts(spark, root))
     result = account_window_counts(message_stream_of(spark, root), allow)
@@ -185,3 +200,17 @@ USER_WINDOW_COUNT_SQL = f"""
 SELECT {posts_jobs.WINDOW_BOUNDS_SQL}, "user", count(*) AS num_posts
 FROM ({posts_jobs.DECODED_MESSAGES_SQL}) WHERE "user" IS NOT NULL GROUP BY 1, 2, 3
 """
+
+QUAKE_POST_ALERTS_SQL = f"""
+WITH posts AS (SELECT floor(epoch("timestamp") / 30)::BIGINT AS slot, text
+               FROM ({posts_jobs.DECODED_MESSAGES_SQL}) WHERE {posts_jobs.IS_KEYWORD_POST_SQL}),
+n AS (SELECT slot, count(*) AS posts FROM posts GROUP BY slot),
+level AS (SELECT slot, posts, coalesce(sum(posts) OVER (ORDER BY slot RANGE BETWEEN 120 PRECEDING AND 1 PRECEDING), 0) AS before FROM n),
+run AS (SELECT slot, posts, slot - row_number() OVER (ORDER BY slot) AS run FROM level WHERE posts >= 5 AND 40 * posts > before),
+named AS (SELECT run, country_name, count(*) AS posts FROM posts JOIN run USING (slot)
+          JOIN (SELECT DISTINCT country_name FROM country_areas WHERE country_name <> '') c ON contains(text, c.country_name) GROUP BY ALL),
+best AS (SELECT DISTINCT ON (run) run, country_name FROM named ORDER BY run, posts DESC, length(country_name) DESC, country_name)
+SELECT make_timestamp(min(slot) * 30000000) AS alert_start, make_timestamp((max(slot) + 1) * 30000000) AS alert_end,
+       sum(posts)::BIGINT AS num_posts, max(posts) AS peak_posts, any_value(best.country_name) AS country_name
+FROM run LEFT JOIN best USING (run) GROUP BY run
+"""

@@ -96,3 +96,5 @@ TOPIC_MESSAGE = _struct(
 )
 
 WINDOW_COUNT = _struct(("window_start", T.TimestampType()), ("window_end", T.TimestampType()))
+POST_ALERT = _struct(
+    ("alert_start", T.TimestampType()), ("alert_end", T.TimestampType()), ("num_posts", L), ("peak_posts", L), ("country_name", S))

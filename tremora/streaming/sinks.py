@@ -46,11 +46,23 @@ def snapshot_writer(
 def snapshot_stream(
     result: DataFrame, target: str | None, checkpoint: str, format: str = "json",
     options: dict | None = None, trigger: dict | None = None, echo: bool = True,
-    query_name: str | None = None,
+    query_name: str | None = None, derive: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start a complete-mode query republishing the whole result on each trigger."""
+    """Start a complete-mode query republishing the whole result on each trigger.
+
+    With ``derive``, what it makes of the whole result is published instead.
+    """
+    write = snapshot_writer(target, format, options, echo)
+
+    def write_derived(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            write(derive(batch), batch_id)
+        finally:
+            batch.unpersist()
+
     w = (result.writeStream.outputMode("complete")
-         .foreachBatch(snapshot_writer(target, format, options, echo))
+         .foreachBatch(write_derived if derive else write)
          .option("checkpointLocation", checkpoint)
          .trigger(**(trigger or AVAILABLE_NOW)))
     if query_name:
