@@ -149,9 +149,11 @@ def test_mix_meets_its_targets(spark, docs):
     assert len(mix) == len(rows) and all(r.taken <= 3 * r.size for r in mix)
 
 
-def test_top_k_equals_brute_force(spark):
+@pytest.mark.parametrize("scale", [1, 2**28])
+def test_top_k_equals_brute_force(spark, scale):
     rng = np.random.default_rng(2)
-    rows = [(i, rng.integers(-3, 4, 5).tolist()) for i in range(700)] + [(900, None), (None, [1] * 5), (901, [10**12] * 5), (902, [1])]
+    rows = [(i, (rng.integers(-3, 4, 5) * scale).tolist()) for i in range(700)]
+    rows += [(900, None), (None, [1] * 5), (901, [10**9] * 5), (902, [1])]
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     got = topk.top_k(table.where("vec_id % 50 = 0"), table, 5).collect()
     known = {i: v + [0] * (5 - len(v)) for i, v in rows if i is not None and v is not None}

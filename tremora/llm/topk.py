@@ -17,6 +17,8 @@ from tremora.sources.tables import read_table
 BLOCK = 256
 #: Vectors that meet in one task: bounds on its memory. Their number of groups grows with the data.
 QUERIES_AT_ONCE, CANDIDATES_AT_ONCE = 1024, 4096
+#: The score of a missing match. Its negative is a 64-bit integer too, so it sorts last.
+NONE = -np.iinfo(np.int64).max
 
 
 def _matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -41,11 +43,12 @@ def search_blocks(query_ids, queries, ids, vectors, k: int):
     exact = np.float64 if largest < 2**53 else np.int64  # floating point is faster and exact up to here
     queries, vectors = queries.astype(exact), vectors.astype(exact)
     starts = np.arange(0, len(ids), BLOCK)
-    high, low = np.maximum.reduceat(vectors, starts), np.minimum.reduceat(vectors, starts)
+    high, low = np.maximum.reduceat(vectors, starts).astype(float), np.minimum.reduceat(vectors, starts).astype(float)
     bounds = np.maximum(queries, 0) @ high.T + np.minimum(queries, 0) @ low.T
+    if exact is np.int64:  # a bound may exceed 64 bits where no score does; allow for its rounding
+        bounds += largest * 1e-12
     visits = np.argsort(-bounds, axis=1, kind="stable")
-    none = np.iinfo(np.int64).min
-    best, best_ids = np.full((len(queries), k), none), np.full((len(queries), k), np.iinfo(np.int64).max)
+    best, best_ids = np.full((len(queries), k), NONE), np.full((len(queries), k), np.iinfo(np.int64).max)
     active, scored = np.arange(len(queries)), 0
     for turn in range(len(starts)):
         block_of = visits[active, turn]
@@ -55,7 +58,7 @@ def search_blocks(query_ids, queries, ids, vectors, k: int):
             who = active[block_of == block]
             part = slice(starts[block], starts[block] + BLOCK)
             scores = (queries[who] @ vectors[part].T).astype(np.int64)
-            scores[query_ids[who, None] == ids[part]] = none
+            scores[query_ids[who, None] == ids[part]] = NONE
             top = np.argsort(-scores.astype(exact), axis=1, kind="stable")[:, :k]
             scores = np.hstack((best[who], np.take_along_axis(scores, top, 1)))
             owners = np.hstack((best_ids[who], ids[part][top]))
@@ -69,7 +72,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` candidates with the largest inner product for each query: ``query_id``, ``rank``
     (from 1), ``vec_id``, ``score``; ties go to the smaller id, and a query is not its own candidate.
 
-    Both tables hold ``vec_id`` (long) and ``vector`` (array of long). Rows without id or
+    Both tables hold ``vec_id`` (long) and ``vector`` (array of long); scores must fit 64 bits. Rows without id or
     vector take no part. Every query group meets every candidate group once, in tasks of
     bounded size; equal ids stand for one query and their best candidates are given once.
     """
@@ -89,7 +92,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int = 5) -> DataFrame:
             return pa.table([pa.array([], pa.int64())] * 3, names=names)
         query_ids, asked_for = _matrix(asked)
         best, ids, _ = search_blocks(query_ids, asked_for, *_matrix(held), k)
-        found = best > np.iinfo(np.int64).min
+        found = best > NONE
         return pa.table([np.repeat(query_ids, k).reshape(-1, k)[found], ids[found], best[found]], names=names)
 
     met = left.groupBy("i", "j").cogroup(right.groupBy("i", "j")).applyInArrow(search, "query_id long, vec_id long, score long")
