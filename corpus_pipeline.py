@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.llm.byte_bpe import encode_texts, read_ranks
-from tremora.llm.languages import identify_languages, train_languages
+from tremora.llm.languages import identify_languages, train_languages, with_letters
 from tremora.llm.mixing import drawn_identity, label_quality, mix_sources
 from tremora.llm.near_duplicates import near_duplicates
 from tremora.llm.secrets import redact_secrets
@@ -21,12 +21,16 @@ from tremora.sources.tables import read_table
 
 
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language can be told; texts that are null or have no letter go.
+    """Documents whose texts have letters; texts that are null or have no letter go.
 
-    ``lang`` becomes the predicted language. The languages are learnt from the labelled documents.
+    ``lang`` becomes the predicted language. The languages are learnt from the labelled documents;
+    if there are none, ``lang`` stays as it is.
     """
+    model = train_languages(docs)
+    if not model[0]:
+        return with_letters(docs)
     others = F.struct(*[f"`{c}`" for c in docs.columns if c != "text"]).alias("document")
-    found = identify_languages(docs.select("text", others), train_languages(docs)).where("lang_pred <> 'und'")
+    found = identify_languages(docs.select("text", others), model).where(F.size("lang_shares") > 0)
     own = {"text": F.col("text"), "lang": F.col("lang_pred").alias("lang")}
     return found.select(*[own.get(c, F.col(f"document.`{c}`")) for c in docs.columns])
 

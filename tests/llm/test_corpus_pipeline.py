@@ -44,6 +44,19 @@ def test_language_stage_drops_only_texts_without_language(spark, docs, folder):
     assert corpus_pipeline.in_known_language(spark, docs, folder).count() == docs.where("text IS NOT NULL").count()
 
 
+def test_language_stage_keeps_texts_when_no_document_has_a_language(spark, docs, folder):
+    rows = docs.withColumn("lang", F.lit(None).cast("string"))
+    odd = docs.limit(1).withColumn("text", F.lit("12 !?")).withColumn("lang", F.lit(None).cast("string"))
+    got = corpus_pipeline.in_known_language(spark, rows.union(odd), folder)
+    assert got.columns == docs.columns
+    assert Counter(got.collect()) == Counter(rows.where("text IS NOT NULL").collect())
+
+
+def test_language_stage_keeps_texts_labelled_as_undetermined(spark, docs, folder):
+    rows = docs.withColumn("lang", F.lit("und"))
+    assert corpus_pipeline.in_known_language(spark, rows, folder).count() == docs.where("text IS NOT NULL").count()
+
+
 def test_near_duplicate_stage_keeps_each_text_once(spark, docs, folder):
     got = corpus_pipeline.without_near_duplicates(spark, docs, folder)
     assert Counter((r.doc_id, r.text) for r in got.collect()) == Counter({(r.doc_id, r.text) for r in docs.collect()})

@@ -42,6 +42,12 @@ def has_letter(text: str | None) -> bool:
     return bool(text) and any(map(str.isalpha, text))
 
 
+def with_letters(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text has a letter."""
+    found = add_text_columns(docs, "__letter boolean", lambda texts: [[has_letter(t) for t in texts]], text)
+    return found.where("__letter").drop("__letter")
+
+
 def train_languages(docs: DataFrame, text: str = "text", lang: str = "lang") -> tuple[list[str], np.ndarray]:
     """Languages and the log-probability of each bucket in each of them.
 
