@@ -157,6 +157,20 @@ def test_approx_distinct_within_bound(spark):
         assert abs(a - r.u) <= max(1, -(-5 * r.u // 100))
 
 
+def test_approx_distinct_has_an_error_below_one_percent(spark, tmp_path):
+    """Large windows, made up for the test: a standard error of 1% keeps every window within the bound of 5%."""
+    windows, users = 60, 10_000
+    second = F.pmod("id", F.lit(windows)) * 30
+    spark.range(windows * users).withColumn("offset", F.explode(F.array(F.lit(1), F.lit(2)))).select(
+        F.lit(None).cast("binary").alias("key"), F.format_string('{"text": "t", "user": "u%d"}', "id").cast("binary").alias("value"),
+        F.lit("posts").alias("topic"), F.lit(0).alias("partition"), "offset", F.timestamp_seconds(second).alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ).write.parquet(str(tmp_path / "post_messages.parquet"))
+    got = [r.approx_users / users - 1 for r in posts.approx_distinct_posters_by_window(spark, str(tmp_path)).collect()]
+    assert len(got) == windows
+    assert (sum(e * e for e in got) / windows) ** 0.5 < 0.01
+
+
 def _window_start(ts):
     epoch = ts.timestamp()
     return int(epoch // 30) * 30
