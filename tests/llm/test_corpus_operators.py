@@ -12,10 +12,13 @@ import re
 import tempfile
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tremora.llm import byte_bpe, chat, languages, mixing, near_duplicates, passages, quality, secrets, topk, warc
+from tremora.llm.stored import stored
 
 WORD = re.compile("[^\x20\x09-\x0D]+")
 RANKS = byte_bpe.read_ranks(os.environ["TOKENIZER_DIR"])
@@ -88,6 +91,22 @@ def test_near_duplicates(docs, monkeypatch, small, block):
     assert set(map(tuple, near_duplicates.near_duplicates(docs, size=4).collect())) == want
 
 
+def test_trees_keep_links_together_down_to_the_last_level(spark):
+    """Pairs whose sketches agree in each position with a probability of 0.8, in nodes that never get small."""
+    rng, pairs = np.random.default_rng(9), 20_000
+    left = rng.integers(0, 2**30, (pairs, near_duplicates.POSITIONS), np.int32)
+    right = np.where(rng.random(left.shape) < 0.8, left, left + 1)
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(pa.table({"id": np.arange(2 * pairs), "sketch": [*left, *right]}), f"{folder}/sets.parquet")
+    sets = spark.read.parquet(f"{folder}/sets.parquet").repartition(8)
+    nodes = near_duplicates._roots(sets)
+    for _ in range(near_duplicates.LEVELS):
+        met = near_duplicates._branch(nodes).groupBy("node", (F.col("id") % pairs).alias("pair")).agg(F.count("*").alias("n")).where("n = 2")
+        met = stored(met.select("node", F.explode(F.array("pair", F.col("pair") + pairs)).alias("member")), "met")
+        nodes = met.join(sets, F.col("member") == F.col("id")).select("node", "id", "sketch")
+    assert pairs - met.where(F.col("member") < pairs).select("member").distinct().count() < pairs / 1000
+
+
 def test_bpe_equals_the_reference_encoder():
     import tiktoken
 

@@ -22,7 +22,7 @@ from tremora.llm.words import WordHasher, mixed, window_hashes
 from tremora.sources.tables import read_table
 
 #: Positions of a sketch, independent trees, levels of branching, and members of a small node.
-POSITIONS, TREES, LEVELS, SMALL = 64, 8, 5, 512
+POSITIONS, TREES, LEVELS, SMALL = 64, 14, 5, 512
 #: Sketches of documents with a similarity of 0.8 agree in fewer positions than this once in 100,000 times.
 LEAST_AGREEMENT = 36
 #: Documents whose full sets meet in one task.
@@ -112,9 +112,14 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def _roots(sets: DataFrame) -> DataFrame:
+    """Every set at the root of each tree."""
+    return sets.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(TREES)), lambda t: F.xxhash64(t))).alias("node"), "id", "sketch")
+
+
 def _cluster_links(sets: DataFrame) -> DataFrame:
     """Links that join all documents which any tree brings together and whose sketches are similar."""
-    nodes = sets.select(F.explode(F.transform(F.sequence(F.lit(1), F.lit(TREES)), lambda t: F.xxhash64(t))).alias("node"), "id", "sketch")
+    nodes = _roots(sets)
     links = []
     for level in range(1, LEVELS + 1):
         nodes = stored(_branch(nodes), "nodes")
@@ -188,7 +193,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", size: int = 5, percent:
     share its component.
 
     Equal sets are collapsed first, so copies cost one row each. A link of similarity 0.8 is
-    missed by all trees with a probability below one in 1,000, stronger links far more rarely.
+    missed by all trees with a probability below one in 1,000, also where its documents stay in
+    large nodes down to the last level; stronger links are missed far more rarely.
     """
     known = docs.where(F.col("doc_id").isNotNull())
     found = stored(_sketches(docs, text, size), "sketches")
