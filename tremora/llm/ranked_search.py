@@ -226,11 +226,12 @@ def _ranked(docs: DataFrame, items: list[tuple[int, str]], text: str, k: int) ->
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows, strict=True)], names=["item", "doc_id", "score"])
 
+    # Documents are dealt by their first eight terms, since samples of what deals them go to the driver.
     # 64-bit integers with division rounding down; the measure of a document that has no term is never used.
     measure = F.expr(f"100 - 75 + ((75 * n * {n_docs}L) div {max(n_terms, 1)}L)").alias("m")
     sorted_paths = (found.where("size(terms) > 0 AND doc_id IS NOT NULL").select("doc_id", measure, "terms", "counts")
                     .mapInArrow(paths, "doc_id long, m long, path binary, counts array<long>")
-                    .repartitionByRange("path", "doc_id").sortWithinPartitions("path", "doc_id"))
+                    .repartitionByRange(F.substring("path", 1, 32), "doc_id").sortWithinPartitions("path", "doc_id"))
     return sorted_paths.mapInArrow(search, "item long, doc_id long, score long")
 
 

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -38,8 +38,9 @@ LONGEST = 18
 #: Bytes that a task spends on remembered words, about.
 REMEMBERED = 64_000_000
 
-#: A space before a visible character always starts a piece, so texts can be cut there.
-_CUT = re.compile(r" (?=\S)")
+#: White space on both sides of a space: elsewhere a space always starts a piece, so texts can be cut there.
+_SPACE = r"[\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}\pZ]"
+_RUN = f"{_SPACE} {_SPACE}"
 
 
 class WordEncoder:
@@ -58,29 +59,41 @@ class WordEncoder:
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _words(self, words: list[str]) -> dict[str, bytes]:
-        """The ids of words, each with a space before it. Those without a further space are encoded as
-        one text: there only the first id of a word begins with a space."""
-        plain = [w for w in words if " " not in w]
-        odd = [w for w in words if " " in w]
-        out = dict(zip(odd, self._ids([" " + w for w in odd]), strict=True))
-        if plain:
-            packed = self._ids(["".join([" " + w for w in plain])])[0]
-            starts = (4 * np.flatnonzero(self.opens[np.frombuffer(packed, "<u4")])).tolist()
-            out.update(zip(plain, [packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)], strict=True)], strict=True))
-        return out
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
-        cut = [_CUT.split(t or "") for t in texts]
-        new = self._words(list({w for parts in cut for w in parts[1:]} - self.known.keys()))
-        self.known |= new
-        self.room -= sum(map(len, new)) + sum(map(len, new.values())) + 200 * len(new)
-        first = self._ids([parts[0] for parts in cut])
-        out = [ids + b"".join(map(self.known.__getitem__, parts[1:])) for ids, parts in zip(first, cut, strict=True)]
-        if self.room < 0:
-            self.known, self.room = {}, REMEMBERED
-        return out
+    def _words(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct words without spaces, each with a space before it.
+
+        New ones that begin visibly are encoded as one text: only the first id of each begins with a space.
+        """
+        new = [w for w in words if w not in self.known]
+        plain = [w for w in new if w and not w[0].isspace()]
+        odd = [w for w in new if not w or w[0].isspace()]
+        packed = self._ids(["".join([" " + w for w in plain])])[0]
+        starts = (4 * np.flatnonzero(self.opens[np.frombuffer(packed, "<u4")])).tolist()
+        found = dict(zip(plain, [packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)], strict=False)], strict=True))
+        found.update(zip(odd, self._ids([" " + w for w in odd]), strict=True))
+        if self.room > 0:  # frequent words come early
+            self.known |= found
+            self.room -= len(packed) + sum(map(len, plain)) + 200 * len(new)
+        return [self.known.get(w) or found[w] for w in words]
+
+    def encode(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The ids of each text; null counts as empty."""
+        column = pa.array([t or "" for t in texts], pa.large_string())
+        whole = pc.match_substring_regex(column, _RUN).to_numpy(zero_copy_only=False)
+        words = pc.split_pattern(column.filter(pa.array(~whole)), " ")
+        firsts = words.offsets.to_numpy()[:-1]
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        at = coded.indices.to_numpy().copy()
+        at[firsts] = len(distinct) + np.arange(len(firsts))  # no space comes before these
+        found = [*self._words(distinct), *self._ids(pc.list_element(words, 0).to_pylist())]
+        sizes = np.array([len(f) // 4 for f in found], np.int64)
+        starts, ends = np.cumsum(sizes) - sizes, np.cumsum(sizes[at])
+        source = np.repeat(starts[at] - ends + sizes[at], sizes[at])
+        ids = np.frombuffer(b"".join(found), "<u4")[source + np.arange(len(source))]
+        cut = iter(np.split(ids, ends[firsts[1:] - 1]) if len(firsts) else [])
+        runs = iter(self._ids([t for t, w in zip(texts, whole, strict=True) if w]))
+        return [np.frombuffer(next(runs), "<u4") if w else next(cut) for w in whole]
 
 
 def code_lengths(counts: np.ndarray, longest: int) -> np.ndarray:
@@ -165,13 +178,10 @@ def encode_documents(docs: DataFrame, tokenizer: str, end_id: int | None = None,
     def compute(texts: list) -> list:
         encoder = task.get("encoder") or task.setdefault("encoder", WordEncoder(shared.value))
         narrow = max(len(encoder.opens), end_id or 0) <= 1 << 16
-        end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+        end = [] if end_id is None else [end_id]
         squeeze = zstandard.ZstdCompressor(level=1).compress
-        rows = []
-        for ids in encoder.encode(texts):
-            ids += end
-            rows.append(b"2" + squeeze(np.frombuffer(ids, "<u4").astype("<u2").tobytes()) if narrow else b"4" + squeeze(ids))
-        return [rows]
+        return [[(b"2" if narrow else b"4") + squeeze(np.append(ids, end).astype("<u2" if narrow else "<u4").tobytes())
+                 for ids in encoder.encode(texts)]]
 
     return add_text_columns(docs.select("doc_id", F.col(text).alias("text")), "packed binary", compute, keep_text=False)
 
