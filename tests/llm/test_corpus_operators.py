@@ -91,6 +91,30 @@ def test_near_duplicates(docs, monkeypatch, small, block):
     assert set(map(tuple, near_duplicates.near_duplicates(docs, size=4).collect())) == want
 
 
+def test_near_duplicates_in_a_large_group(spark, monkeypatch):
+    """Hundreds of copies with one to three changed words, some texts that share only half, and strangers."""
+    monkeypatch.setattr(near_duplicates, "SMALL", 40)
+    monkeypatch.setattr(near_duplicates, "CLUSTER_BLOCK", 60)
+    rng = random.Random(12)
+    base, texts = [f"w{i}" for i in range(100)], []
+    for i in range(420):
+        text = list(base)
+        for at in rng.sample(range(100), rng.randint(1, 3)):
+            text[at] = f"x{rng.random()}"
+        texts.append(text[: 50 if i % 20 == 0 else 100] + [f"y{i}.{j}" for j in range(50 if i % 20 == 0 else 0)])
+    texts += [[f"z{i // 2}.{j}" for j in range(30 + i % 2)] for i in range(40)]
+    sets = [{tuple(t[i : i + 4]) for i in range(len(t) - 3)} for t in texts]
+    label = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j in range(i):
+            if label[i] != label[j] and 100 * len(a & sets[j]) >= 80 * len(a | sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs, size=4).collect()}
+    assert [got[i] for i in range(len(texts))] == label
+
+
 def test_trees_keep_links_together_down_to_the_last_level(spark):
     """Pairs whose sketches agree in each position with a probability of 0.8, in nodes that never get small."""
     rng, pairs = np.random.default_rng(9), 20_000
@@ -98,12 +122,12 @@ def test_trees_keep_links_together_down_to_the_last_level(spark):
     right = np.where(rng.random(left.shape) < 0.8, left, left + 1)
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     pq.write_table(pa.table({"id": np.arange(2 * pairs), "sketch": [*left, *right]}), f"{folder}/sets.parquet")
-    sets = spark.read.parquet(f"{folder}/sets.parquet").repartition(8)
+    sets = spark.read.parquet(f"{folder}/sets.parquet").repartition(8).withColumn("home", F.lit(None).cast("long"))
     nodes = near_duplicates._roots(sets)
     for _ in range(near_duplicates.LEVELS):
         met = near_duplicates._branch(nodes).groupBy("node", (F.col("id") % pairs).alias("pair")).agg(F.count("*").alias("n")).where("n = 2")
         met = stored(met.select("node", F.explode(F.array("pair", F.col("pair") + pairs)).alias("member")), "met")
-        nodes = met.join(sets, F.col("member") == F.col("id")).select("node", "id", "sketch")
+        nodes = met.join(sets, F.col("member") == F.col("id")).select("node", "id", "home", "sketch")
     assert pairs - met.where(F.col("member") < pairs).select("member").distinct().count() < pairs / 1000
 
 
@@ -111,14 +135,15 @@ def test_bpe_equals_the_reference_encoder():
     import tiktoken
 
     pattern = byte_bpe.SPLIT_PATTERN.replace(r"\p{White_Space}", r"\s").replace(r"\P{White_Space}", r"\S")
-    known = tiktoken.Encoding("known", pat_str=pattern, mergeable_ranks=byte_bpe.parse_ranks(RANKS), special_tokens={})
+    reference = tiktoken.Encoding("known", pat_str=pattern, mergeable_ranks=byte_bpe.parse_ranks(RANKS), special_tokens={})
     rng = random.Random(1)
     texts = invented_texts(30) + ["a" * 999, " " * 99 + "x", "it's 're \x1c\x85　b", "<|endoftext|>", "aaaab" * 50]
     texts += ["".join(rng.choices("abcdeht'ing  \né中1", k=80)) for _ in range(500)]
     codec = byte_bpe.ByteBpe(byte_bpe.parse_ranks(RANKS))
+    known = {}
     for _ in range(2):  # the second time from memory
-        for text, ids in zip(texts, codec.encode(texts), strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == known.encode_ordinary(text or "")
+        for text, ids in zip(texts, codec.encode(texts, known), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == reference.encode_ordinary(text or "")
             assert codec.decode(ids) == (text or "").encode()
 
 
