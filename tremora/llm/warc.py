@@ -118,10 +118,13 @@ _RECORDS = ("record string, segment int, last boolean, page_id long, record_type
             "length long, digest string, chunk binary")
 
 
-def read_segments(spark: SparkSession, path: str) -> DataFrame:
+def read_segments(spark: SparkSession, path: str, digest_whole: bool = False) -> DataFrame:
     """The records of archives as a table of chunks: one row per segment, with the name of
     the record it belongs to, its number, and what the headers say (nulls in continuations).
 
+    With ``digest_whole``, payloads stored in one piece are digested where they are read: such rows
+    hold no chunk, but its own ``length`` and ``digest`` (for revisits, those of the headers).
+
     Records must not hold a record separator inside, as ``write_archives`` ensures; a record
     that is cut short raises an error.
     """
@@ -140,9 +143,15 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
                 chunk = rest[:size].partition(b"\r\n\r\n")[2] if first else rest[:size]
                 whole = "WARC-Segment-Number" not in headers or "WARC-Segment-Total-Length" in headers
                 number_of = lambda key: int(headers[key]) if key in headers else None
+                length = number_of("Payload-Length")
+                digest = headers.get("WARC-Payload-Digest", "").removeprefix("sha256:") or None
+                if digest_whole and first and whole:
+                    if headers["WARC-Type"] != "revisit":
+                        length, digest = len(chunk), hashlib.sha256(chunk).hexdigest()
+                    chunk = None
                 row = [headers.get("WARC-Segment-Origin-ID", headers["WARC-Record-ID"]), number, whole,
                        number_of("Page-Id"), headers["WARC-Type"] if first else None, number_of("Refers-To-Page-Id"),
-                       number_of("Payload-Length"), headers.get("WARC-Payload-Digest", "").removeprefix("sha256:") or None, chunk]
+                       length, digest, chunk]
                 yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, schema.types, strict=True)], schema=schema)
 
     lines = spark.read.option("lineSep", _BETWEEN.decode()).text(path)
@@ -163,20 +172,21 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             rows = []
             for row in batch.to_pylist():
+                if row["chunk"] is None:
+                    rows.append((row["page_id"], row["length"], row["digest"], row["record_type"], row["refers_to"]))
+                    continue
                 if row["segment"] == 1:
                     state, total, first = hashlib.sha256(), 0, row
                 state.update(row["chunk"])
                 total += len(row["chunk"])
                 if row["last"]:
-                    revisit = first["record_type"] == "revisit"
-                    rows.append((first["page_id"], first["length"] if revisit else total,
-                                 first["digest"] if revisit else state.hexdigest(), first["record_type"], first["refers_to"]))
+                    rows.append((first["page_id"], total, state.hexdigest(), first["record_type"], first["refers_to"]))
             if rows:
                 types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows, strict=True), types, strict=True)],
                                                  names=["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"])
 
-    chunks = read_segments(spark, path).repartition("record").sortWithinPartitions("record", "segment")
+    chunks = read_segments(spark, path, digest_whole=True).repartition("record").sortWithinPartitions("record", "segment")
     return chunks.mapInArrow(digest, schema)
 
 
