@@ -4,7 +4,7 @@ Each Arrow batch of texts is treated as a small corpus: its distinct new pieces
 out in one array, an index leads from each mergeable token pair to the places where it
 occurs, and merges are replayed over all pieces together in rank order, each touching
 only the neighbours of the places it joins. Encoded pieces are remembered, so a frequent
-word is merged once per worker.
+word is merged once per task.
 """
 
 from __future__ import annotations
@@ -44,9 +44,10 @@ def _concat(parts: list[np.ndarray]) -> np.ndarray:
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary. ``remember`` bounds the stretches of text kept."""
+    """Encoder and decoder for one vocabulary. ``remember`` bounds the stretches of text that are kept
+    in the memory given to ``encode``."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 700_000):
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN, remember: int = 300_000):
         self.gap = max(ranks.values()) + 1
         self.single = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs = {}
@@ -65,7 +66,6 @@ class ByteBpe:
         self.token_sizes = np.array([len(t) for t in tokens], np.int64)
         self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.pieces = regex.compile(pattern).findall
-        self.known: dict[str, bytes] = {}
         self.remember = remember
 
     def joined(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -161,10 +161,13 @@ class ByteBpe:
         ids = dict(zip(distinct, self.replay([p.encode() for p in distinct]), strict=True))
         return {s: b"".join([ids[p] for p in pieces]) for s, pieces in zip(stretches, split, strict=True)}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
+    def encode(self, texts: list[str | None], known: dict[str, bytes] | None = None) -> list[bytes]:
+        """Token ids of each text as little-endian unsigned 32-bit integers; null counts as empty.
+
+        ``known`` remembers stretches of text between calls.
+        """
         cut = [_CUT.split(t) if t else [] for t in texts]
-        known = self.known
+        known = {} if known is None else known
         found = [list(map(known.get, parts[1:])) for parts in cut]
         new = {p for parts, ids in zip(cut, found, strict=True) if None in ids
                for p, i in zip(parts[1:], ids, strict=False) if i is None}
@@ -208,9 +211,10 @@ def encode_texts(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     A null or empty text gives an empty array. Every row is kept, repeated ones too.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    known: dict[str, bytes] = {}  # every task gets a copy of its own
 
     def compute(texts: list) -> list:
-        return [[np.frombuffer(ids, "<u4").astype(np.int32) for ids in codec(shared.value).encode(texts)]]
+        return [[np.frombuffer(ids, "<u4").astype(np.int32) for ids in codec(shared.value).encode(texts, known)]]
 
     return add_text_columns(docs, "token_ids array<int>", compute, text)
 
@@ -222,10 +226,11 @@ def token_digests(docs: DataFrame, ranks: str, text: str = "text") -> DataFrame:
     A null or empty text has no tokens and the digests of nothing.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    known: dict[str, bytes] = {}  # every task gets a copy of its own
 
     def compute(texts: list) -> list:
         bpe = codec(shared.value)
-        encoded = bpe.encode(texts)
+        encoded = bpe.encode(texts, known)
         return [
             [len(ids) // 4 for ids in encoded],
             [hashlib.sha256(ids).hexdigest() for ids in encoded],
