@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -66,15 +67,21 @@ def find_secrets(text: str, encoding, min_length: int = 20, max_ratio: float = 2
     if runs:
         spans += [(*m.span(), "access") for m in _ACCESS.finditer(text)]
         spans += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-        base = list(spans)
+        starts, ends = [], []  # of stretches that the spans cover
+        for start, end, _ in sorted(spans):
+            if ends and start <= ends[-1]:
+                ends[-1] = max(end, ends[-1])
+            else:
+                starts.append(start)
+                ends.append(end)
         for run in runs:
             start, end = run.span()
-            value = run[0]
+            value, following = run[0], bisect_right(ends, start)
             if (
                 end - start >= min_length
                 and any(c.isdigit() for c in value)
                 and any(c.isalpha() for c in value)
-                and not any(a < end and start < b for a, b, _ in base)
+                and not (following < len(starts) and starts[following] < end)
                 and not _PUBLIC.fullmatch(value)
                 and end - start < max_ratio * len(encoding.encode_ordinary(value))
             ):
