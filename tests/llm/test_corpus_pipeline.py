@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, score string, copies string, kept string"
+COLUMNS = ("doc_id long, text string, lang string, source string, n_chars long, score string, copies string, kept string, "
+           "__text string, row string, text_hash string, `a.b` string")
 
 
 @pytest.fixture(scope="module")
@@ -27,17 +28,17 @@ def docs(spark):
     rows = [(i, t, "en", "ab"[i % 2], len(t), f"s{i}", "c", "k") for i, t in enumerate(words)]
     rows += [rows[3], rows[3], (3, "another text under the same id", "en", "b", 30, "s", "c", "k")]
     rows += [(None, "a text without an id", None, None, 20, None, None, None), (50, None, None, None, None, None, None, None)]
-    return spark.createDataFrame(rows, COLUMNS)
+    return spark.createDataFrame([(*r, "t", "r", "h", "d") for r in rows], COLUMNS)
 
 
 def test_every_stage_keeps_columns_and_their_values(spark, docs, folder):
-    given = {(r.doc_id, r.text): (r.source, r.n_chars, r.score, r.copies, r.kept) for r in docs.collect()}
+    given = {(r.doc_id, r.text): tuple(r)[3:] for r in docs.collect()}
     for _, stage in corpus_pipeline.STAGES[:-1]:
         for rows in (docs, docs.limit(0)):
             got = stage(spark, rows, folder)
             assert got.columns == docs.columns
             for r in got.collect():
-                assert given[r.doc_id, r.text] == (r.source, r.n_chars, r.score, r.copies, r.kept)
+                assert given[r.doc_id, r.text] == tuple(r)[3:]
 
 
 def test_language_stage_drops_only_texts_without_language(spark, docs, folder):

@@ -29,11 +29,13 @@ def add_text_columns(
     """
     new = T._parse_datatype_string(schema)
     taken = {f.name.lower() for f in new.fields}
-    source = "__text"
     kept = [f for f in docs.schema.fields
             if f.name.lower() not in taken and (keep_text or f.name.lower() != text.lower())]
-    slim = docs.select(F.col(f"`{text}`").cast("string").alias(source), *[F.col(f"`{f.name}`") for f in kept])
-    names = [f.name for f in kept] + new.names
+    quoted = lambda name: F.col("`" + name.replace("`", "``") + "`")
+    slim = docs.select(quoted(text).cast("string").alias("text"), *[quoted(f.name).alias(f"c{i}") for i, f in enumerate(kept)])
+    # Columns pass through Python under numbered names, whatever they are called.
+    fields = [T.StructField(f"c{i}", f.dataType, f.nullable) for i, f in enumerate([*kept, *new.fields])]
+    names = [f.name for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark.sql.pandas.types import to_arrow_schema
@@ -47,4 +49,4 @@ def add_text_columns(
                 made = [pa.array(v, type=types.field(i).type) for i, v in enumerate(values)]
                 yield pa.RecordBatch.from_arrays([*batch.columns[1:], *made], names=names)
 
-    return slim.mapInArrow(run, T.StructType([*kept, *new.fields]))
+    return slim.mapInArrow(run, T.StructType(fields)).toDF(*[f.name for f in kept], *new.names)
