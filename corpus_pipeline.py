@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremora.llm.byte_bpe import encode_texts, read_ranks
@@ -20,6 +20,18 @@ from tremora.llm.stored import stored
 from tremora.sources.tables import read_table
 
 
+def _new(docs: DataFrame, name: str) -> str:
+    """A column name like ``name`` that ``docs`` does not have."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose texts have letters; texts that are null or have no letter go.
 
@@ -37,15 +49,16 @@ def in_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates; of rows with the same id and text, one stays."""
-    kept = near_duplicates(docs).where("kept").select(F.col("doc_id").alias("__kept"))
-    once = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("__kept")), "left_semi").withColumn("__text", F.xxhash64("text"))
-    return once.dropDuplicates(["doc_id", "__text"]).drop("__text")
+    kept, text = _new(docs, "kept"), _new(docs, "text_hash")
+    ids = near_duplicates(docs.select("doc_id", "text")).where("kept").select(F.col("doc_id").alias(kept))
+    once = docs.join(ids, F.col("doc_id").eqNullSafe(F.col(kept)), "left_semi").withColumn(text, F.xxhash64("text"))
+    return once.dropDuplicates(["doc_id", text]).drop(text)
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with each secret in their texts masked."""
     clean = redact_secrets(docs, read_ranks(os.environ["TOKENIZER_DIR"]))
-    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return clean.withColumn("n_chars", F.length("text").cast("long")).select(*_columns(docs))
 
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,11 +67,12 @@ def mixed_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows alike in id, source and text are drawn one by one and returned as copies of one of them.
     """
     quality = label_quality(read_table(spark, sf_dir, "labels"))
-    times = mix_sources(docs, quality=quality).where("copies > 0").groupBy(F.col("text_hash").alias("__drawn")).agg(
-        F.sum("copies").cast("int").alias("__times"))
-    once = docs.withColumn("__row", drawn_identity()).dropDuplicates(["__row"])
-    copies = F.explode(F.sequence(F.lit(1), F.col("__times"))).alias("__copy")
-    return once.join(times, F.col("__row") == F.col("__drawn")).select(*[f"`{c}`" for c in docs.columns], copies).drop("__copy")
+    row, drawn, times, copy = (_new(docs, name) for name in ("row", "drawn", "times", "copy"))
+    taken = mix_sources(docs, quality=quality).where("copies > 0").groupBy(F.col("text_hash").alias(drawn)).agg(
+        F.sum("copies").cast("int").alias(times))
+    once = docs.withColumn(row, drawn_identity()).dropDuplicates([row])
+    copies = F.explode(F.sequence(F.lit(1), F.col(times))).alias(copy)
+    return once.join(taken, F.col(row) == F.col(drawn)).select(*_columns(docs), copies).drop(copy)
 
 
 def tokenized(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
