@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_root
-from tremora.functions.payload import decode_payload, payload_checks
+from tremora.functions.payload import decode_payload, payload_checks, payload_fields
 from tremora.functions.text import strip_spaces
 from tremora.functions.timeparse import event_year
 from tremora.plans import indicators, streams
@@ -58,7 +58,7 @@ PAYLOADS = [
 def test_only_complete_json_objects_decode(spark):
     rows = spark.createDataFrame([(i, p[0].encode()) for i, p in enumerate(PAYLOADS)], "i int, value binary")
     value = F.col("value")
-    fields, checks = decode_payload(value), payload_checks(value)
+    fields, checks = decode_payload(value), payload_checks(payload_fields(value))
     got = rows.select("i", fields["text"], fields["user"], *checks).orderBy("i").collect()
     assert [(tuple(r[1:3]), tuple(r[3:])) for r in got] == [(p[1], p[2]) for p in PAYLOADS]
 

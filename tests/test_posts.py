@@ -51,12 +51,21 @@ def test_decode_edge_cases(spark):
         (6, None, None, None),
         (7, b'{"text": "a", "user": "b"} junk', None, None),
         (8, b' {"text": "a", "user": "b"}\n', "a", "b"),
+        (9, b'{"text":"a","user":"b"},{"text":"end"}] junk', None, None),
+        (10, b'{"text": 1.50, "user": -1e3, "n": [2.50, "3.50"]}', "1.50", "-1e3"),
+        (11, b'{"n": 1, "text": "say \\"4.50\\" -7", "user": 12345678901234567890123}', 'say "4.50" -7', "12345678901234567890123"),
+        (12, b'{"text": {"a": "1.50"}, "user": 7} 8', None, None),
     ]
     df = spark.createDataFrame([(i, v) for i, v, _, _ in rows], "offset bigint, value binary")
     got = {r.offset: (r.text, r.user) for r in ops.decoded(df, keep=("offset",)).collect()}
     assert got == {i: (t, u) for i, _, t, u in rows}
 
 
+def test_quarantine_reads_payloads_once(spark):
+    plan = ops.checked_messages(inputs.messages(spark, data_root("sf0.001")))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_encode_matches_python_json(spark):
     root = data_root("sf0.001")
     got = {r.status_id: bytes(r.value) for r in posts.payload_encode(spark, root).collect()}

@@ -3,17 +3,20 @@
 from __future__ import annotations
 
 import codecs
+import datetime as dt
 import os
 import random
 
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tremora import schemas
 from tremora.sources.csv import csv_scan_declared, csv_scan_inferred, csv_scan_strings
-from tremora.sources.snapshot import publish_snapshot, read_snapshot
+from tremora.sources.snapshot import SnapshotPublisher, publish_snapshot, read_snapshot
 from tremora.sources.splittable import read_csv_records
-from tremora.sources.staging import stage_read, stage_write, write_all
-from tremora.workspace import run_folder
+from tremora.sources.staging import read_runs, stage_read, stage_run, stage_write, write_all
+from tremora.workspace import folder_names, run_folder
 
 
 def _local(path: str) -> str:
@@ -173,3 +176,68 @@ def test_splittable_reader_binds_by_position(spark):
     schema = schemas._struct(("id_num", schemas.L), ("name", schemas.S), ("note", schemas.S))
     rows = sorted(read_csv_records(spark, path, schema).collect(), key=lambda r: (r.name or ""))
     assert [tuple(r) for r in rows] == [(None, "bad id", "n"), (3, "short", None), (1, "Šibenik", "a\nb")]
+
+
+def _breaking(spark, schema):
+    """Rows of one value, then an error in the same task, made up for the tests."""
+    fails = spark.range(1).select(F.when(F.col("id") == 0, F.raise_error(F.lit("broken off"))).cast("long").alias("n"))
+    return spark.range(5000).select(F.col("id").alias("n")).union(fails).coalesce(1).selectExpr("n AS " + schema.names[0])
+
+
+def test_failed_publication_keeps_the_earlier_version(spark):
+    target, schema = f"{run_folder(spark, 'test-versions')}/t", T.StructType([T.StructField("n", T.LongType())])
+    with pytest.raises(FileNotFoundError):
+        read_snapshot(spark, target, schema)
+    publish_snapshot(spark.range(3).toDF("n"), target)
+    before = read_snapshot(spark, target, schema)
+    with pytest.raises(Exception, match="broken off"):
+        publish_snapshot(_breaking(spark, schema), target)
+    assert read_snapshot(spark, target, schema).count() == 3
+    publish_snapshot(read_snapshot(spark, target, schema).where("n > 0"), target)  # from what it replaces
+    assert (read_snapshot(spark, target, schema).count(), before.count()) == (2, 3)
+
+
+def test_publisher_removes_only_its_own_old_versions(spark):
+    target, schema = f"{run_folder(spark, 'test-publisher')}/t", T.StructType([T.StructField("n", T.LongType())])
+    first = publish_snapshot(spark.range(1).toDF("n"), target)
+    publisher = SnapshotPublisher(target, keep=2)
+    for n in range(2, 6):
+        publisher.publish(spark.range(n).toDF("n"))
+    assert read_snapshot(spark, target, schema).count() == 5
+    assert sorted(n for n in folder_names(spark, target) if n.startswith("version-")) == sorted(
+        p.rpartition("/")[2] for p in [first, *publisher.made])
+
+
+def test_failed_staging_can_be_repeated(spark):
+    folder, schema = run_folder(spark, "test-restage"), T.StructType([T.StructField("n", T.LongType())])
+    with pytest.raises(Exception, match="broken off"):
+        stage_write(_breaking(spark, schema), f"{folder}/n")
+    with pytest.raises(FileNotFoundError):
+        stage_read(spark, f"{folder}/n", schema)
+    stage_write(spark.range(3).toDF("n"), f"{folder}/n")
+    stage_write(spark.range(9).toDF("n"), f"{folder}/n")
+    assert stage_read(spark, f"{folder}/n").count() == 3
+    assert folder_names(spark, folder) == ["n"]
+
+
+def test_staged_csv_reads_back_with_its_own_types(spark):
+    rows = [(1, "007", 1.5, dt.date(2020, 1, 2), " é\nb "), (2, None, None, None, '"q\\')]
+    df = spark.createDataFrame(rows, "a int, b string, c double, d date, e string")
+    target = f"{run_folder(spark, 'test-types')}/t"
+    stage_write(df, target, "csv")
+    got = stage_read(spark, target, format="csv")
+    assert got.dtypes == df.dtypes and sorted(got.collect()) == sorted(df.collect())
+
+
+def test_runs_with_different_columns_read_as_one_table(spark):
+    path = f"{run_folder(spark, 'test-runs')}/t"
+    with pytest.raises(FileNotFoundError):
+        read_runs(spark, path)
+    stage_run(spark.createDataFrame([(1, "4.0")], "n int, mag string"), path, "csv")
+    stage_run(spark.createDataFrame([("x", 2**40, 1)], "place string, n long, k int"), path, "csv")
+    stage_run(spark.createDataFrame([(2, "05")], "n int, mag string"), path, "csv")
+    stage_run(spark.createDataFrame([(0.5,)], "k double"), path, "csv")
+    got = read_runs(spark, path, "csv")
+    assert got.dtypes == [("k", "double"), ("mag", "string"), ("n", "bigint"), ("place", "string")]
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(
+        [(None, "4.0", 1, None), (1.0, None, 2**40, "x"), (None, "05", 2, None), (0.5, None, None, None)], key=repr)

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremora.functions.payload import decode_payload, encode_payload, full_text, payload_checks
+from tremora.functions.payload import decode_payload, encode_payload, full_text, payload_checks, payload_fields
 from tremora.functions.text import contains_all_any
 
 # Keyword monitor: a post must mention all of the first terms and one of the second.
@@ -24,8 +24,7 @@ TRACK_LANGUAGES = ["en"]
 
 def decoded(messages: DataFrame, keep: Sequence[str] = ("partition", "offset", "timestamp")) -> DataFrame:
     """Envelope columns ``keep`` plus the payload's ``text`` and ``user``."""
-    p = decode_payload(F.col("value"))
-    return messages.select(*keep, p.getField("text").alias("text"), p.getField("user").alias("user"))
+    return messages.select(*keep, decode_payload(F.col("value")).alias("_post")).select(*keep, "_post.text", "_post.user")
 
 
 def is_keyword_post(text: Column, all_of: Sequence[str] = QUAKE_WORDS, any_of: Sequence[str] = MAGNITUDE_WORDS) -> Column:
@@ -75,16 +74,14 @@ def with_payload(messages: DataFrame) -> DataFrame:
 
 def checked_messages(messages: DataFrame) -> DataFrame:
     """Records with ``reasons``, the checks they fail (``malformed``, ``no_text``, ``no_user``),
-    and the post they decode to."""
-    malformed, no_text, no_user = payload_checks(F.col("value"))
-    reasons = F.filter(
-        F.array(
-            F.when(malformed, F.lit("malformed")), F.when(no_text, F.lit("no_text")),
-            F.when(no_user, F.lit("no_user")),
-        ),
-        lambda r: r.isNotNull(),
-    )
-    return decoded(messages.withColumn("reasons", reasons), ("partition", "offset", "timestamp", "value", "reasons"))
+    and their ``text`` and ``user`` where these are strings. Each payload is read once."""
+    read = messages.select("partition", "offset", "timestamp", "value", payload_fields(F.col("value")).alias("_fields"))
+    malformed, no_text, no_user = payload_checks(F.col("_fields"))
+    reasons = F.array_compact(F.array(
+        F.when(malformed, F.lit("malformed")), F.when(no_text, F.lit("no_text")), F.when(no_user, F.lit("no_user"))))
+    return read.select(
+        "partition", "offset", "timestamp", "value", reasons.alias("reasons"),
+        *[F.when(~missing, F.col("_fields")[name].cast("string")).alias(name) for name, missing in (("text", no_text), ("user", no_user))])
 
 
 def message_failures(checked: DataFrame) -> DataFrame:

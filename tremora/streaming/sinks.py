@@ -19,7 +19,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tremora.sources.snapshot import publish_snapshot
+from tremora.sources.snapshot import SnapshotPublisher
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -29,6 +29,7 @@ def snapshot_writer(
     echo_rows: int = 20,
 ) -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` callback that echoes and publishes each batch result."""
+    publisher = SnapshotPublisher(target, format, options)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -36,7 +37,7 @@ def snapshot_writer(
             if echo:
                 print(f"batch {batch_id}")
                 batch.show(echo_rows, truncate=False)
-            publish_snapshot(batch, target, format, options)
+            publisher.publish(batch)
         finally:
             batch.unpersist()
 

@@ -40,16 +40,71 @@ def run_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark).rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_folder(spark: SparkSession, path: str) -> bool:
-    """Whether a Hadoop path (any scheme) is a folder."""
+def _at(spark: SparkSession, path: str):
+    """The file system of a Hadoop path (any scheme) and the path in it."""
     hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _at(spark, path)
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a Hadoop path (any scheme) exists."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _at(spark, path)
     return bool(fs.exists(hpath))
+
+
+def _names(spark: SparkSession, path: str, folders: bool) -> list[str]:
+    fs, hpath = _at(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory() == folders]
+
+
+def file_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files in a folder; none if it does not exist."""
+    return _names(spark, path, folders=False)
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder; none if it does not exist."""
+    return _names(spark, path, folders=True)
+
+
+def create_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """A new small file with ``text`` in UTF-8; an existing one is an error."""
+    fs, hpath = _at(spark, path)
+    out = fs.create(hpath, False)
+    try:
+        out.write(bytearray(text.encode()))
+    finally:
+        out.close()
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    fs, hpath = _at(spark, path)
+    source = fs.open(hpath)
+    try:
+        return bytes(source.readAllBytes()).decode()
+    finally:
+        source.close()
+
+
+def rename_folder(spark: SparkSession, path: str, new: str) -> None:
+    """Give a folder a new name. Where that name is taken already, nothing of the other folder changes."""
+    fs, hpath = _at(spark, path)
+    if fs.exists(_at(spark, new)[1]):
+        return
+    fs.rename(hpath, _at(spark, new)[1])
+    inside = _at(spark, f"{new}/{path.rpartition('/')[2]}")[1]
+    if fs.exists(inside):  # taken a moment before: then it was moved into that folder
+        fs.delete(inside, True)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller made itself in this run; nothing happens if it is gone."""
+    fs, hpath = _at(spark, path)
+    fs.delete(hpath, True)
