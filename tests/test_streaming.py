@@ -13,7 +13,8 @@ from tests.conftest import assert_same_rows, data_root
 from tremora.operators import posts as ops
 from tremora.plans import inputs, streams
 from tremora.schemas import ENVELOPE, POST_ALERT, STATUS, TOPIC_MESSAGE
-from tremora.sources.snapshot import read_snapshot
+from tremora.sources.snapshot import current_version, read_snapshot
+from tremora.streaming.merged import WindowMerger, read_windows
 from tremora.streaming.source import message_stream
 from tremora.workspace import run_folder
 
@@ -150,3 +151,32 @@ def test_alert_monitor_goes_on_after_a_restart(spark):
     got = read_snapshot(spark, target, POST_ALERT).collect()
     assert got
     assert_same_rows(got, streams.quake_post_alerts(spark, root).collect())
+
+
+def test_merged_monitor_rewrites_only_hours_with_changed_windows(spark):
+    """Posts made up for the test: three hours, then a late post for the first of them."""
+    src, work = run_folder(spark, "test-merged-src"), run_folder(spark, "test-merged")
+    start = dt.datetime(2022, 2, 14, 8)
+
+    def deliver(times):
+        rows = [(None, b'{"text": "t", "user": "u"}', "quake_feed", 0, int(t.timestamp()), t, 0) for t in times]
+        spark.createDataFrame(rows, ENVELOPE).coalesce(1).write.mode("append").parquet(src)
+        target = streams.run_merged_monitor(streams.user_window_counts(message_stream(spark, src)), work, ("user",))
+        files = {f for r in spark.read.json(f"{current_version(spark, target + '/ranges')}").collect() for f in [r.folder]}
+        return read_windows(spark, target, streams.window_counts_schema("num_posts", ("user",))).collect(), files
+
+    first, before = deliver([start, start + dt.timedelta(hours=1), start + dt.timedelta(hours=2), start + dt.timedelta(hours=2, seconds=40)])
+    assert [r.num_posts for r in first] == [1] * 4 and len(before) == 3
+    second, after = deliver([start + dt.timedelta(seconds=5)])
+    assert sorted((r.window_start, r.num_posts) for r in second)[0] == (start, 2)
+    assert len(second) == 4 and len(before & after) == 2
+
+
+def test_merging_windows_again_changes_nothing(spark):
+    target, schema = run_folder(spark, "test-merge"), streams.window_counts_schema("n", ("user",))
+    at = dt.datetime(2022, 2, 14, 8)
+    merger = WindowMerger(target, ("user",))
+    assert read_windows(spark, target, schema).count() == 0
+    for rows in ([("a", 1), (None, 2)], [("a", 3)], [("a", 3)], []):
+        merger.merge(spark.createDataFrame([(at, at, user, n) for user, n in rows], schema))
+    assert sorted(((r.user, r.n) for r in read_windows(spark, target, schema).collect()), key=repr) == [("a", 3), (None, 2)]

@@ -7,6 +7,8 @@ also absorbs the skew towards the United States, which collects every state matc
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,9 +30,11 @@ def with_magnitude(catalog: DataFrame) -> DataFrame:
     return catalog.where(F.col("mag").isNotNull())
 
 
-def counted_events(catalog: DataFrame, since: str = SINCE) -> DataFrame:
+def counted_events(
+    catalog: DataFrame, since: str = SINCE, keep: Sequence[str] = ("id_num", "time", "mag", "place"),
+) -> DataFrame:
     """The records the yearly statistics count: after the cut and with a magnitude."""
-    return with_magnitude(events_since(catalog, since)).select("id_num", "time", "mag", "place")
+    return with_magnitude(events_since(catalog, since)).select(*keep)
 
 
 MAGNITUDE_PARTS = ["_mag_exact", "_mag_rest", "_mag_numeric", "_mag_strong"]
@@ -72,23 +76,37 @@ def attributed_events(
     return rows.select("id_num", "country_name", "year", "mag", *extra)
 
 
-def yearly_stats(rows: DataFrame, keys: list[str], threshold: float = STRONG_MAGNITUDE) -> DataFrame:
-    """Per group: ``num_quakes`` (all rows), ``avg_mag`` (mean of numeric mags, NULL
-    if none) and ``num_quakes_high_mag`` (mags above ``threshold`` as 32-bit floats).
+#: What the figures of a group are made of. All of them add up over parts of the records.
+MAGNITUDE_SUMS = ["num_quakes", "_sum_exact", "_sum_rest", "_n_rest", "_n_numeric", "num_quakes_high_mag"]
+
+
+def yearly_sums(rows: DataFrame, keys: list[str], threshold: float = STRONG_MAGNITUDE) -> DataFrame:
+    """``MAGNITUDE_SUMS`` per group.
 
     Rows may carry the columns of ``with_magnitude_parts`` already; otherwise they
     are derived from ``mag`` here.
     """
     if not set(MAGNITUDE_PARTS) <= set(rows.columns):
         rows = with_magnitude_parts(rows, threshold)
-    agg = rows.groupBy(*keys).agg(
+    return rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("num_quakes"),
         F.sum("_mag_exact").alias("_sum_exact"),
         F.sum("_mag_rest").alias("_sum_rest"),
+        F.count("_mag_rest").alias("_n_rest"),
         F.count_if(F.col("_mag_numeric")).alias("_n_numeric"),
         F.count_if(F.col("_mag_strong")).alias("num_quakes_high_mag"),
     )
-    return agg.select(*keys, "num_quakes", exact_mean().alias("avg_mag"), "num_quakes_high_mag")
+
+
+def yearly_figures(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Per group: ``num_quakes`` (all rows), ``avg_mag`` (mean of numeric mags, NULL
+    if none) and ``num_quakes_high_mag`` (mags above the threshold as 32-bit floats)."""
+    return sums.select(*keys, "num_quakes", exact_mean().alias("avg_mag"), "num_quakes_high_mag")
+
+
+def yearly_stats(rows: DataFrame, keys: list[str], threshold: float = STRONG_MAGNITUDE) -> DataFrame:
+    """The ``yearly_figures`` of attributed records."""
+    return yearly_figures(yearly_sums(rows, keys, threshold), keys)
 
 
 def quake_count_avg_mag(stats: DataFrame) -> DataFrame:

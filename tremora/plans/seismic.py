@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from tremora import schemas
 from tremora.functions.timeparse import event_year
 from tremora.operators import attribution, seismic
-from tremora.operators.catalog import latest_versions
 from tremora.plans import inputs
 from tremora.sources.staging import stage_read, stage_write, write_all
 from tremora.workspace import run_folder
@@ -68,14 +67,6 @@ def seismic_stats(spark: SparkSession, root: str) -> DataFrame:
     return seismic.yearly_stats(seismic.attributed_events(*_inputs(spark, root), with_parts=True), KEYS)
 
 
-def latest_statistics(catalog: DataFrame, countries: DataFrame, states: DataFrame) -> DataFrame:
-    """Yearly statistics that count each event once, with its latest revision. The strong count
-    is NULL where a group has none, as in the published table."""
-    latest = latest_versions(catalog.select("id_num", "id", "updated", "time", "mag", "place"))
-    stats = seismic.yearly_stats(seismic.attributed_events(latest, countries, states, with_parts=True), KEYS)
-    return stats.withColumn("num_quakes_high_mag", F.nullif("num_quakes_high_mag", F.lit(0).cast("bigint")))
-
-
 def quake_count_avg_mag(spark: SparkSession, root: str) -> DataFrame:
     return seismic.quake_count_avg_mag(seismic_stats(spark, root))
 

@@ -25,6 +25,7 @@ from tremora.operators import alerts, posts
 from tremora.plans import inputs
 from tremora.plans import posts as posts_jobs
 from tremora.sources.snapshot import read_snapshot
+from tremora.streaming.merged import merged_stream, read_windows
 from tremora.streaming.sinks import append_stream, publish_stream, snapshot_stream
 from tremora.streaming.source import message_stream, table_stream
 from tremora.streaming.windows import tumbling_counts
@@ -111,9 +112,16 @@ def message_window_count(spark: SparkSession, root: str) -> DataFrame:
     return _monitor(spark, "message-window-count", result, window_counts_schema("num_records"))
 
 
+def run_merged_monitor(counts: DataFrame, work: str, keys: tuple[str, ...] = (), trigger: dict | None = None) -> str:
+    """Run a monitor that rewrites only hours with changed windows. Returns the folder to read with ``read_windows``."""
+    merged_stream(counts, f"{work}/windows", f"{work}/checkpoint", keys, trigger).awaitTermination()
+    return f"{work}/windows"
+
+
 def user_window_count(spark: SparkSession, root: str) -> DataFrame:
-    result = user_window_counts(message_stream_of(spark, root))
-    return _monitor(spark, "user-window-count", result, window_counts_schema("num_posts", ("user",)))
+    """Posts per window and author. There are many authors, so only hours with news are published anew."""
+    target = run_merged_monitor(user_window_counts(message_stream_of(spark, root)), run_folder(spark, "user-window-count"), ("user",))
+    return read_windows(spark, target, window_counts_schema("num_posts", ("user",)))
 
 
 def run_append_monitor(result: DataFrame, work: str, trigger: dict | None = None) -> str:

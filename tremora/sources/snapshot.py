@@ -68,7 +68,7 @@ def current_version(spark: SparkSession, target: str) -> str:
 
 
 def read_snapshot(
-    spark: SparkSession, target: str | None, schema: T.StructType, format: str = "json",
+    spark: SparkSession, target: str | None, schema: T.StructType | str, format: str = "json",
     options: dict | None = None,
 ) -> DataFrame:
     """Read the collection's documents back as rows of ``schema``.
