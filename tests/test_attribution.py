@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_root
 from tremora.operators import attribution
-from tremora.operators.dimension import occurrence_join
+from tremora.operators.dimension import names_in, occurrence_join
 from tremora.plans import inputs
 from tremora.plans import seismic as jobs
 
@@ -91,25 +91,34 @@ def test_unattributed_includes_null_place(spark):
     assert got == want
 
 
-def test_gram_join_equals_broadcast(spark):
-    """The plan for dimensions too large to broadcast gives the same pairs."""
+@pytest.mark.parametrize("limits", [{"max_broadcast_rows": 0}, {"max_loop_rows": 0}])
+def test_other_joins_equal_the_nested_loop(spark, limits):
+    """The plans for dimensions too large for a nested loop, or to broadcast, give the same pairs."""
     events, countries, states = _frames(spark)
     cond_c = attribution.country_condition(F.col("place"), F.col("country_name"))
     dim = attribution.country_dimension(countries)
     small = occurrence_join(events, "place", dim, ["country_name"], cond_c)
-    large = occurrence_join(events, "place", dim, ["country_name"], cond_c, max_broadcast_rows=0)
+    large = occurrence_join(events, "place", dim, ["country_name"], cond_c, **limits)
     assert sorted(small.collect()) == sorted(large.collect())
     sdim = attribution.state_dimension(states)
     cond_s = attribution.state_condition(F.col("place"), F.col("state_code"), F.col("state_name"))
     s_small = occurrence_join(events, "place", sdim, ["state_code", "state_name"], cond_s)
-    s_large = occurrence_join(events, "place", sdim, ["state_code", "state_name"], cond_s, max_broadcast_rows=0)
+    s_large = occurrence_join(events, "place", sdim, ["state_code", "state_name"], cond_s, **limits)
     assert sorted(s_small.collect()) == sorted(s_large.collect())
     anti_small = occurrence_join(events, "place", dim, ["country_name"], cond_c, how="left_anti")
     anti_large = occurrence_join(events, "place", dim, ["country_name"], cond_c, how="left_anti",
-                                 key="id_num", max_broadcast_rows=0)
+                                 key="id_num", **limits)
     assert sorted(anti_small.collect()) == sorted(anti_large.collect())
 
 
+def test_automaton_finds_overlapping_and_empty_names(spark):
+    texts = spark.createDataFrame([(1, "Nigeria"), (2, ""), (3, None), (4, "sea")], "i int, text string")
+    for names, want in ((["Niger", "Nigeria", "geria", "x"], {1: {"Niger", "Nigeria", "geria"}, 2: set(), 3: None, 4: set()}),
+                        (["", "sea"], {1: {""}, 2: {""}, 3: None, 4: {"", "sea"}}), ([], {1: set(), 2: set(), 3: None, 4: set()})):
+        got = texts.select("i", names_in(spark, names)(F.col("text")).alias("found")).collect()
+        assert {r.i: None if r.found is None else {*r.found} for r in got} == want
+
+
 @pytest.mark.parametrize("whole_word", [False, True])
 def test_attribution_is_the_same_for_large_dimensions(spark, whole_word):
     events, countries, states = _frames(spark)

@@ -9,7 +9,7 @@ import os
 import pytest
 
 from tests.conftest import DATA_DIR, assert_same_rows, data_root, duckdb_views
-from tremora.plans import aftershocks, catalog, curated, impact, indicators, posts, seismic, streams
+from tremora.plans import aftershocks, catalog, curated, impact, indicators, posts, recurrence, seismic, streams
 
 CASES = [
     (seismic.country_attribution, seismic.COUNTRY_ATTRIBUTION_SQL),
@@ -40,6 +40,7 @@ CASES = [
     (impact.tourism_recovery, impact.TOURISM_RECOVERY_SQL),
     (impact.quake_impact_by_country, impact.QUAKE_IMPACT_BY_COUNTRY_SQL),
     (aftershocks.aftershock_sequences, aftershocks.AFTERSHOCK_SEQUENCES_SQL),
+    (recurrence.strong_quake_recurrence, recurrence.STRONG_QUAKE_RECURRENCE_SQL),
     (streams.quake_post_alerts, streams.QUAKE_POST_ALERTS_SQL),
     (curated.curated_country_year, curated.CURATED_COUNTRY_YEAR_SQL),
     (curated.curated_from_staged, curated.CURATED_FROM_STAGED_SQL),

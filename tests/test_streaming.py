@@ -7,6 +7,7 @@ import contextlib
 import datetime as dt
 import io
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_root
@@ -14,7 +15,9 @@ from tremora.operators import posts as ops
 from tremora.plans import inputs, streams
 from tremora.schemas import ENVELOPE, POST_ALERT, STATUS, TOPIC_MESSAGE
 from tremora.sources.snapshot import current_version, read_snapshot
+from tremora.streaming.log import append_batch, log_ends, subscribe
 from tremora.streaming.merged import WindowMerger, read_windows
+from tremora.streaming.sinks import append_stream
 from tremora.streaming.source import message_stream
 from tremora.workspace import run_folder
 
@@ -180,3 +183,38 @@ def test_merging_windows_again_changes_nothing(spark):
     for rows in ([("a", 1), (None, 2)], [("a", 3)], [("a", 3)], []):
         merger.merge(spark.createDataFrame([(at, at, user, n) for user, n in rows], schema))
     assert sorted(((r.user, r.n) for r in read_windows(spark, target, schema).collect()), key=repr) == [("a", 3), (None, 2)]
+
+
+def test_log_adds_each_batch_once_and_numbers_records_without_gaps(spark):
+    """Messages made up for the test."""
+    log, at = run_folder(spark, "test-log"), dt.datetime(2022, 2, 14)
+    make = lambda words: spark.createDataFrame([(w.encode(), at) for w in words], "value binary, timestamp timestamp")
+    append_batch(make("abcdefg"), log, "p", 0, "t", partitions=3)
+    broken = make("xy").select(F.when(F.col("value").isNotNull(), F.raise_error(F.lit("broken off"))).cast("binary").alias("value"), "timestamp")
+    with pytest.raises(Exception, match="broken off"):
+        append_batch(broken, log, "p", 1, "t", partitions=3)
+    for _ in range(2):
+        append_batch(make("hijkl"), log, "p", 1, "t", partitions=3)
+    append_batch(make(""), log, "p", 2, "t", partitions=3)
+    append_batch(make("m"), log, "other", 1, "t", partitions=3)
+    rows = spark.read.parquet(f"{log}/segment-*").collect()
+    assert sorted(bytes(r.value) for r in rows) == [c.encode() for c in "abcdefghijklm"] and {r.key for r in rows} == {None}
+    ends = log_ends(spark, log)
+    assert sorted((r.partition, r.offset) for r in rows) == [(p, i) for p in sorted(ends) for i in range(ends[p])]
+
+
+def test_subscriber_starts_at_the_end_and_reads_on_after_a_restart(spark):
+    work, at = run_folder(spark, "test-subscriber"), dt.datetime(2022, 2, 14)
+    send = lambda n, word: append_batch(spark.createDataFrame([(word, at)] * 3, "value binary, timestamp timestamp"), f"{work}/log", "p", n, "t")
+
+    def receive():
+        records = subscribe(spark, f"{work}/log", f"{work}/position.json")
+        append_stream(records, f"{work}/received", f"{work}/checkpoint").awaitTermination()
+        return sorted(bytes(r.value) for r in spark.read.schema(ENVELOPE).parquet(f"{work}/received").collect())
+
+    send(0, b"early")
+    assert receive() == []
+    send(1, b"one")
+    assert receive() == [b"one"] * 3
+    send(2, b"two")
+    assert receive() == [b"one"] * 3 + [b"two"] * 3
