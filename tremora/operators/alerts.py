@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tremora.operators.dimension import occurrence_join
 from tremora.streaming.windows import WINDOW, tumbling_counts
 
 WINDOW_SECONDS = 30
@@ -17,11 +18,13 @@ ALL_POSTS = ""
 def mention_counts(posts: DataFrame, names: DataFrame) -> DataFrame:
     """Per window, the posts whose text holds each name of ``country_name``, and under the empty name all posts.
 
-    Each post counts once per name. The list of names is small and joined to posts as they come in.
+    Each post counts once per name. The list of names is joined to posts as they come in, by a plan
+    that its size decides.
     """
     listed = names.select("country_name").where(F.col("country_name") != ALL_POSTS).distinct()
     total = names.sparkSession.range(1).select(F.lit(ALL_POSTS).alias("country_name"))
-    mentions = posts.join(listed.unionByName(total), F.col("text").contains(F.col("country_name")))
+    mentions = occurrence_join(
+        posts, "text", listed.unionByName(total), ["country_name"], F.col("text").contains(F.col("country_name")))
     return tumbling_counts(mentions, "num_posts", keys=["country_name"], duration=WINDOW)
 
 
