@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tremora import schemas
 from tremora.sources.csv import csv_scan_declared, csv_scan_inferred, csv_scan_strings
 from tremora.sources.snapshot import SnapshotPublisher, publish_snapshot, read_snapshot
-from tremora.sources.splittable import read_csv_records
+from tremora.sources.splittable import read_csv_inferred, read_csv_records
 from tremora.sources.staging import read_runs, stage_read, stage_run, stage_write, write_all
 from tremora.workspace import folder_names, run_folder
 
@@ -241,3 +241,24 @@ def test_runs_with_different_columns_read_as_one_table(spark):
     assert got.dtypes == [("k", "double"), ("mag", "string"), ("n", "bigint"), ("place", "string")]
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(
         [(None, "4.0", 1, None), (1.0, None, 2**40, "x"), (None, "05", 2, None), (0.5, None, None, None)], key=repr)
+
+
+def test_types_inferred_over_splits_equal_those_of_one_task(spark):
+    path = run_folder(spark, "test-inferred")
+    rng = random.Random(3)
+    rows = ["i,big,x,day,at,yes,mixed,text,none"]
+    for i in range(4000):
+        note = f'"line {i}\nmore, ""quoted"""' if i % 3 else " é "
+        rows.append(f"{i},{i * 10**9},{i if i % 2 else i + 0.5},2020-01-0{i % 9 + 1},2020-01-01T00:00:0{i % 9},"
+                    f"{rng.choice(['true', 'false'])},{i if i < 3999 else 'x'},{note},")
+    _write_cp1250(f"{_local(path)}/a.csv", "\n".join(rows) + "\n")
+    whole = csv_scan_inferred(spark, path)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "40000")
+    try:
+        split = read_csv_inferred(spark, path)
+        assert split.dtypes == whole.dtypes and spark.read.text(path).rdd.getNumPartitions() > 3
+        assert sorted(split.collect()) == sorted(whole.collect())
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    _write_cp1250(f"{_local(path)}-empty/a.csv", "a,b\n")
+    assert read_csv_inferred(spark, f"{path}-empty").dtypes == csv_scan_inferred(spark, f"{path}-empty").dtypes

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tremora.sources.csv import SOURCE_ENCODING, enable_legacy_charsets
+from tremora.sources.csv import SOURCE_ENCODING, csv_scan_strings, enable_legacy_charsets
 
 QUOTE = '"'
 SPLIT = ["_file", "_block"]
@@ -106,16 +106,8 @@ def _assembled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist([piece(whole=False)], schema=schema)
 
 
-def read_csv_records(
-    spark: SparkSession, path: str, schema: T.StructType, encoding: str = SOURCE_ENCODING,
-    sep: str = ",", header: bool = True,
-) -> DataFrame:
-    """Rows of the CSV files under ``path`` bound to ``schema`` by position.
-
-    Fields that do not parse as their type become NULL; trailing extra fields are
-    ignored; blank lines outside quotes are skipped. ``encoding`` must hold ASCII
-    characters as single bytes.
-    """
+def _records(spark: SparkSession, path: str, encoding: str, header: bool) -> DataFrame:
+    """The text of each record (``_record``), header lines left out if there are any."""
     if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
         enable_legacy_charsets(spark)
     raw = spark.read.option("lineSep", "\n").text(path).select(
@@ -134,8 +126,43 @@ def read_csv_records(
     records = whole.unionByName(crossing)
     if header:
         records = records.where(~F.col("_header"))
-    records = records.select(F.regexp_replace("_record", "\r$", "").alias("_record")).where(F.col("_record") != "")
-    options = {"sep": sep, "quote": QUOTE, "escape": QUOTE, "mode": "PERMISSIVE",
-               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    parsed = records.select(F.from_csv(F.col("_record"), _ddl(schema), options).alias("_r"))
+    return records.select(F.regexp_replace("_record", "\r$", "").alias("_record")).where(F.col("_record") != "")
+
+
+def _parser_options(sep: str) -> dict:
+    return {"sep": sep, "quote": QUOTE, "escape": QUOTE, "mode": "PERMISSIVE",
+            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_csv_records(
+    spark: SparkSession, path: str, schema: T.StructType, encoding: str = SOURCE_ENCODING,
+    sep: str = ",", header: bool = True,
+) -> DataFrame:
+    """Rows of the CSV files under ``path`` bound to ``schema`` by position.
+
+    Fields that do not parse as their type become NULL; trailing extra fields are
+    ignored; blank lines outside quotes are skipped. ``encoding`` must hold ASCII
+    characters as single bytes.
+    """
+    parsed = _records(spark, path, encoding, header).select(F.from_csv(F.col("_record"), _ddl(schema), _parser_options(sep)).alias("_r"))
     return parsed.select(*[F.col(f"_r.`{f.name}`").alias(f.name) for f in schema.fields])
+
+
+def infer_csv_schema(spark: SparkSession, path: str, encoding: str = SOURCE_ENCODING, sep: str = ",") -> T.StructType:
+    """Column names from the header and types from all values of the CSV files under ``path``.
+
+    Spark's own inference looks at the records of each split, and the splits' types are then
+    merged, so the types are those of its multi-line reader, which needs one task for a file.
+    """
+    names = csv_scan_strings(spark, path, encoding, sep=sep).columns  # reads the top of a file only
+    records = getattr(_records(spark, path, encoding, True)._jdf, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING())
+    reader = spark.read.options(inferSchema="true", **_parser_options(sep))
+    found = DataFrame(reader._jreader.csv(records), spark).schema.fields
+    # Without any record there is nothing to infer: text, as Spark's reader has it.
+    types = [f.dataType for f in found] + [T.StringType()] * (len(names) - len(found))
+    return T.StructType([T.StructField(name, t) for name, t in zip(names, types, strict=False)])
+
+
+def read_csv_inferred(spark: SparkSession, path: str, encoding: str = SOURCE_ENCODING, sep: str = ",") -> DataFrame:
+    """Rows of the CSV files under ``path`` with header names and inferred types, read in parallel splits."""
+    return read_csv_records(spark, path, infer_csv_schema(spark, path, encoding, sep), encoding, sep)
