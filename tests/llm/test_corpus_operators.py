@@ -170,6 +170,15 @@ def test_chat_windows_round_trip(spark):
         assert (r.loss_chars, r.loss_sha256) == (len(learnt), hashlib.sha256(learnt.encode()).hexdigest())
 
 
+def test_later_windows_repeat_the_system_turn_wherever_it_stands(spark):
+    turns = [(1, None, "user", "before all"), (1, 0, "system", "be kind")] + [(1, t, "user", f"turn {t} " + "word " * 30) for t in range(1, 9)]
+    turns += [(2, 0, "user", "no system " * 40), (2, 1, "user", "turn " * 60)]
+    windows = chat.format_conversations(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string"), budget=100)
+    got = {c: [r.text for r in windows.where(F.col("conv_id") == c).orderBy("window").collect()] for c in (1, 2)}
+    assert len(got[1]) > 2 and all(text.count("be kind") == 1 for text in got[1])
+    assert all(text.startswith("<|turn|>system\nbe kind") for text in got[1][1:]) and "system\n" not in "".join(got[2])
+
+
 def test_mix_meets_its_targets(spark, docs):
     mix = mixing.mix_sources(docs).collect()
     assert sorted(map(tuple, mix), key=repr) == sorted(map(tuple, mixing.mix_sources(docs).collect()), key=repr)

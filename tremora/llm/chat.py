@@ -1,7 +1,7 @@
 """Chat formatting: conversations as training windows within a token budget.
 
-Prefix sums of turn tokens choose the spans. Every window opens with the conversation's
-system turn and a few earlier turns as context, then brings turns that no other window
+Prefix sums of turn tokens choose the spans. Every window after the conversation's first system
+turn, wherever that stands, opens with it and a few earlier turns as context, then brings turns that no other window
 trains on: the loss mask covers each assistant text once in all windows together.
 
 A turn is written as ``<|turn|>role``, a line feed, its text, ``<|end|>`` and a line feed.
@@ -53,12 +53,13 @@ def format_conversations(
     rows = rows.withColumn("size", F.greatest(F.lit(1), token_estimate(F.col("text")) if tokens is None else tokens))
     in_order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
     turn = F.struct("role", "text", "size")
+    system = F.when(F.col("role") == "system", F.struct("role", "text", "size", "no"))
     rows = (
         rows.withColumn("no", F.row_number().over(in_order))
         .withColumn("upto", F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("span", F.floor((F.col("upto") - F.col("size")) / stride) + F.floor((F.col("upto") - 1) / stride))
-        .withColumn("opening", F.first(turn).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumn("new_span", F.coalesce(F.lag("span").over(in_order) != F.col("span"), F.lit(True)))
+        .withColumn("opening", F.when(F.col("new_span"), F.first(system, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, -1))))
         .withColumn("earlier", F.when(F.col("new_span"), F.collect_list(turn).over(in_order.rowsBetween(-history, -1))))
     )
     spans = rows.groupBy("conv_id", "span").agg(
@@ -68,10 +69,10 @@ def format_conversations(
         F.min_by("earlier", "no").alias("earlier"),
         F.sum("size").alias("own_size"),
     )
-    # The opening turn is repeated if it is a system turn that neither the span nor its history holds.
-    has_system = (F.col("opening.role") == "system") & (F.col("first_no") > 1)
+    # The system turn comes first. The history begins after it, so that no turn is repeated twice.
+    has_system = F.col("opening").isNotNull()
     room = F.lit(budget) - F.col("own_size") - F.when(has_system, F.col("opening.size")).otherwise(0)
-    reach = F.least(F.lit(history), F.col("first_no") - F.when(has_system, 2).otherwise(1))
+    reach = F.least(F.lit(history), F.col("first_no") - 1 - F.when(has_system, F.col("opening.no")).otherwise(0))
     count = F.size("earlier")
     fitting = F.filter(
         F.sequence(F.lit(0), F.lit(history)),
