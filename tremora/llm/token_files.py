@@ -15,7 +15,6 @@ to an id and the length of its code word.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterator
 
