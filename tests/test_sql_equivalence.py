@@ -58,6 +58,7 @@ CASES = [
     (posts.message_decode, posts.MESSAGE_DECODE_SQL),
     (posts.keyword_posts, posts.KEYWORD_POSTS_SQL),
     (posts.allowlisted_posts, posts.ALLOWLISTED_POSTS_SQL),
+    (posts.quake_posts_by_town, posts.QUAKE_POSTS_BY_TOWN_SQL),
     (posts.keyword_monitor_distinct_payloads, posts.KEYWORD_MONITOR_DISTINCT_PAYLOADS_SQL),
 ]
 

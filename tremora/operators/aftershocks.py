@@ -7,15 +7,15 @@ rather than in degrees needs no special cases at the poles or the 180th meridian
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremora.functions import sphere
 from tremora.functions.numbers import above_float, parse_double
 from tremora.functions.timeparse import utc_instant
 from tremora.operators.catalog import latest_versions
 from tremora.operators.seismic import STRONG_MAGNITUDE
 
-EARTH_RADIUS_KM = 6371.0
 DAY = 86_400_000_000  # microseconds
 # Periods are shorter than the time searched, so that a busy region's records spread over several keys.
 PERIODS_PER_REACH = 5
@@ -25,22 +25,13 @@ def located_events(catalog: DataFrame) -> DataFrame:
     """The latest revision of each event with a valid time, magnitude and position:
     ``id, instant, mag, strong, lat, lon`` (in radians)."""
     latest = latest_versions(catalog.select("id_num", "id", "updated", "time", "latitude", "longitude", "mag"))
-    lat, lon = parse_double(F.col("latitude")), parse_double(F.col("longitude"))
     return latest.select(
         "id", utc_instant(F.col("time")).alias("instant"), parse_double(F.col("mag")).alias("mag"),
         above_float(F.col("mag"), STRONG_MAGNITUDE).alias("strong"),
-        F.when(F.abs(lat) <= 90, F.radians(lat)).alias("lat"), F.when(F.abs(lon) <= 180, F.radians(lon)).alias("lon"),
+        sphere.valid_radians(F.col("latitude"), 90).alias("lat"), sphere.valid_radians(F.col("longitude"), 180).alias("lon"),
     ).dropna(subset=["instant", "mag", "lat", "lon"])
 
 
-def _distance_km(a: str, b: str) -> Column:
-    """Great-circle distance by the haversine formula, exact for short distances too."""
-    lat_a, lat_b = F.col(f"{a}.lat"), F.col(f"{b}.lat")
-    h = (F.pow(F.sin((lat_b - lat_a) / 2), 2)
-         + F.cos(lat_a) * F.cos(lat_b) * F.pow(F.sin((F.col(f"{b}.lon") - F.col(f"{a}.lon")) / 2), 2))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(h, F.lit(1.0))))
-
-
 def aftershock_sequences(catalog: DataFrame, days: int = 365, distance_km: float = 100.0) -> DataFrame:
     """One row per strong quake with its aftershocks: later by at most ``days``, at most ``distance_km``
     away and not stronger. A record counts for every strong quake that it follows.
@@ -48,11 +39,7 @@ def aftershock_sequences(catalog: DataFrame, days: int = 365, distance_km: float
     events = located_events(catalog)
     reach, period = days * DAY, -(-days * DAY // PERIODS_PER_REACH)
     margin = distance_km * 1.0001  # covers rounding; the exact distance decides
-    point = {
-        "x": EARTH_RADIUS_KM * F.cos("lat") * F.cos("lon"),
-        "y": EARTH_RADIUS_KM * F.cos("lat") * F.sin("lon"),
-        "z": EARTH_RADIUS_KM * F.sin("lat"),
-    }
+    point = sphere.in_space(F.col("lat"), F.col("lon"))
     at = F.unix_micros("instant")
     cube = lambda c: F.floor(c / (2 * margin))
     followers = events.select("*", at.alias("at"), F.floor(at / period).alias("period"),
@@ -63,7 +50,7 @@ def aftershock_sequences(catalog: DataFrame, days: int = 365, distance_km: float
         searching = searching.withColumn(name, F.explode(F.sequence(cube(c - margin), cube(c + margin))))
     found = searching.alias("q").join(followers.alias("f"), ["period", "x", "y", "z"]).where(
         (F.col("f.at") > F.col("q.at")) & (F.col("f.at") <= F.col("q.at") + reach)
-        & (F.col("f.mag") <= F.col("q.mag")) & (_distance_km("q", "f") <= distance_km)
+        & (F.col("f.mag") <= F.col("q.mag")) & (sphere.distance_km("q", "f") <= distance_km)
     ).select("q.id", "f.mag", "f.instant")
     # A row without figures for each strong quake keeps those that nothing followed.
     alone = strong.select("id", F.lit(None).cast("double").alias("mag"), F.lit(None).cast("timestamp").alias("instant"))

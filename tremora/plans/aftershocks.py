@@ -1,10 +1,10 @@
-"""Which strong earthquakes were followed by lasting activity."""
+"""Which earthquakes belong together: aftershocks of strong ones, and whole clusters."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremora.operators import aftershocks
+from tremora.operators import aftershocks, clusters
 from tremora.plans import inputs
 from tremora.plans.catalog import CATALOG_LATEST_VERSION_SQL
 from tremora.plans.seismic import EVENTS_SINCE_1995_SQL, MAGNITUDE_PARSE_SQL
@@ -15,6 +15,11 @@ def aftershock_sequences(spark: SparkSession, root: str) -> DataFrame:
     return aftershocks.aftershock_sequences(inputs.catalog(spark, root))
 
 
+def quake_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The main shock and size of each quake's cluster, to count one seismic episode once."""
+    return clusters.quake_clusters(inputs.catalog(spark, root))
+
+
 # --- The same result in DuckDB SQL --------------------------------------------------
 
 AFTERSHOCK_SEQUENCES_SQL = f"""

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremora.operators import impact, panel
+from tremora.operators import effect, impact, panel
 from tremora.plans import indicators, inputs, seismic
+from tremora.workspace import stored
 
 POPULATION = ["crude_birth_rate", "crude_death_rate", "rate_natural_increase", "net_migration"]
 
@@ -18,21 +19,35 @@ def tourism_recovery(spark: SparkSession, root: str) -> DataFrame:
         {"before": "arrivals_before", "during": "arrivals"})
 
 
-def quake_impact_by_country(spark: SparkSession, root: str) -> DataFrame:
-    """Whether yearly changes of each indicator differ between years with and without strong quakes.
-
-    Covers the countries of the country list, by exact name."""
+def _yearly_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """One value per indicator, year and country of the country list, by exact name."""
     arrivals, departures = inputs.arrivals(spark, root), inputs.departures(spark, root)
     long = (
         impact.long_indicators(panel.arrivals_long(arrivals), ["arrivals"])
         .unionByName(impact.long_indicators(panel.departures_long(departures, arrivals.columns), ["departures"]))
         .unionByName(impact.long_indicators(panel.year_range(inputs.demographics(spark, root)), POPULATION))
     )
-    known = long.join(inputs.countries(spark, root).select("country_name"), "country_name", "left_semi")
-    changes = impact.yearly_changes(impact.yearly_means(known))
+    return impact.yearly_means(long.join(inputs.countries(spark, root).select("country_name"), "country_name", "left_semi"))
+
+
+def quake_impact_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Whether yearly changes of each indicator differ between years with and without strong quakes."""
+    changes = impact.yearly_changes(_yearly_indicators(spark, root))
     return impact.impact(changes, seismic.strong_quake_count(spark, root))
 
 
+def quake_effect_on_indicators(spark: SparkSession, root: str) -> DataFrame:
+    """How much a year with a strong quake shifts each indicator worldwide.
+
+    Tourism figures enter as logarithms, so their effects are relative changes."""
+    value, tourism = F.col("value"), F.col("indicator").isin("arrivals", "departures")
+    yearly = panel.year_range(_yearly_indicators(spark, root)).withColumn(
+        "value", F.when(~tourism, value).when(value > 0, F.ln(value))).where(value.isNotNull())
+    hit = seismic.strong_quake_count(spark, root).where(F.col("num_quakes_high_mag") > 0).select(*panel.KEYS, F.lit(1.0).alias("x"))
+    rows = yearly.join(hit, panel.KEYS, "left").select("indicator", *panel.KEYS, "value", F.coalesce("x", F.lit(0.0)).alias("x"))
+    return effect.quake_effect(stored(rows, "panel"))
+
+
 # --- The same results in DuckDB SQL -------------------------------------------------
 
 TOURISM_RECOVERY_SQL = f"""

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tremora import schemas
 from tremora.functions.timeparse import event_year
-from tremora.operators import attribution, seismic
+from tremora.operators import attribution, nearest, seismic
 from tremora.plans import inputs
 from tremora.sources.staging import stage_read, stage_write, write_all
 from tremora.workspace import run_folder
@@ -120,6 +120,11 @@ def unattributed_events(spark: SparkSession, root: str) -> DataFrame:
     return attribution.unattributed(events, inputs.countries(spark, root), inputs.states(spark, root))
 
 
+def nearest_country_attribution(spark: SparkSession, root: str) -> DataFrame:
+    """Quakes whose place names no country, with the country of the nearest quake that has one."""
+    return nearest.nearest_country(*_inputs(spark, root))
+
+
 def multi_country_events(spark: SparkSession, root: str) -> DataFrame:
     """Records attributed to at least two distinct countries."""
     catalog, countries, states = _inputs(spark, root)
