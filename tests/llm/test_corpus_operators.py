@@ -53,20 +53,21 @@ def words_of(text: str | None) -> list[str]:
     return WORD.findall(text or "")
 
 
-def test_repeated_passages(docs):
+@pytest.mark.parametrize("length", [1, 13, 29])
+def test_repeated_passages(docs, length):
     rows = [(r.doc_id, words_of(r.text)) for r in docs.collect()]
     first: dict[tuple, int] = {}
     for i, w in sorted((r for r in rows if r[0] is not None)):
-        for p in range(len(w) - 12):
-            first.setdefault(tuple(w[p : p + 13]), i)
+        for p in range(len(w) - length + 1):
+            first.setdefault(tuple(w[p : p + length]), i)
     want = []
     for i, w in rows:
         gone = [False] * len(w)
-        for p in range(len(w) - 12):
-            if i is not None and first[tuple(w[p : p + 13])] < i:
-                gone[p : p + 13] = [True] * 13
+        for p in range(len(w) - length + 1):
+            if i is not None and first[tuple(w[p : p + length])] < i:
+                gone[p : p + length] = [True] * length
         want.append((i, len(w), sum(gone), " ".join(a for a, g in zip(w, gone, strict=True) if not g)))
-    assert sorted(map(tuple, passages.remove_repeats(docs).collect()), key=repr) == sorted(want, key=repr)
+    assert sorted(map(tuple, passages.remove_repeats(docs, length).collect()), key=repr) == sorted(want, key=repr)
 
 
 @pytest.mark.parametrize("small,block", [(512, 1000), (2, 3)])

@@ -1,10 +1,10 @@
 """Removing passages that already occur in an earlier document.
 
-Repeats of a given length are found level by level. At the first level only sampled windows
-of half the length are compared over all documents: of the half windows inside a full
-window, the one with the smallest hash stands for it, and equal full windows choose equal
-half windows. Only where a half window is repeated is it extended to twice its length and
-compared again. What is left then is exact.
+Repeats of a given length are found level by level. The first level compares short windows over
+all documents, and every further level windows of twice the length. Only sampled windows are
+compared: of the half windows inside a longer window, the one with the smallest hash stands for
+it, and equal windows choose equal halves. Only where a window is repeated is it extended to
+twice its length and compared again. What is left at the full length is exact.
 """
 
 from __future__ import annotations
@@ -21,6 +21,18 @@ from tremora.llm.words import WordHasher, window_hashes
 from tremora.sources.tables import read_table
 
 
+#: Levels start with windows of at most this many words.
+FIRST_LEVEL = 7
+
+
+def level_lengths(length: int) -> list[int]:
+    """Words in a window at each level, shortest first; each is half of the next, rounded up."""
+    levels = [(length + 1) // 2, length]
+    while levels[0] > FIRST_LEVEL:
+        levels.insert(0, (levels[0] + 1) // 2)
+    return levels
+
+
 def sampled_halves(words: np.ndarray, length: int) -> np.ndarray:
     """For each window of ``length`` words, the smallest hash of the half windows inside it."""
     half = (length + 1) // 2
@@ -95,18 +107,25 @@ def remove_repeats(docs: DataFrame, length: int = 13, text: str = "text") -> Dat
     """
     known = docs.where(F.col("doc_id").isNotNull() & F.col(text).isNotNull())
     same = Window.partitionBy("window")
-    halves = _window_rows(
-        known.select("doc_id", text), lambda t, _, hasher: sampled_halves(hasher.hashes(t.encode().split()), length))
-    repeated = halves.select(
-        "*", F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")).where("first < last")
+    first_holder, last_holder = F.min("doc_id").over(same).alias("first"), F.max("doc_id").over(same).alias("last")
+    levels = level_lengths(length)
+
+    def extended(size: int, above: int | None) -> Callable:
+        def choose(packed: bytes, marks: np.ndarray, hasher: WordHasher) -> np.ndarray:
+            words = hasher.hashes(zstandard.decompress(packed).split())
+            found = window_hashes(words, size)[np.isin(sampled_halves(words, size), marks)]
+            return np.intersect1d(found, sampled_halves(words, above)) if above else found
 
-    def extended(packed: bytes, marks: np.ndarray, hasher: WordHasher) -> np.ndarray:
-        words = hasher.hashes(zstandard.decompress(packed).split())
-        return window_hashes(words, length)[np.isin(sampled_halves(words, length), marks)]
+        return choose
 
     texts = _packed(known, text)
-    candidates = texts.join(_per_document(repeated), F.col("doc_id") == F.col("of")).select("doc_id", "packed", "marks")
-    later = _window_rows(candidates, extended).withColumn("first", F.min("doc_id").over(same)).where("first < doc_id")
+    rows = _window_rows(
+        known.select("doc_id", text), lambda t, _, hasher: sampled_halves(hasher.hashes(t.encode().split()), levels[1]))
+    for size, above in zip(levels[1:], [*levels[2:], None], strict=True):
+        repeated = rows.select("*", first_holder, last_holder).where("first < last")
+        candidates = texts.join(_per_document(repeated), F.col("doc_id") == F.col("of")).select("doc_id", "packed", "marks")
+        rows = _window_rows(candidates, extended(size, above))
+    later = rows.select("*", first_holder).where("first < doc_id")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
