@@ -26,9 +26,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tremora.llm.arrow_text import add_text_columns
-from tremora.llm.stored import stored
 from tremora.sources.tables import read_table
-from tremora.workspace import run_folder
+from tremora.workspace import run_folder, stored
 
 #: Ids of a block, about, and ids between two checkpoints.
 BLOCK, STRIDE = 65_536, 128
