@@ -13,6 +13,7 @@ import pytest
 
 from tests.conftest import data_root
 from tests.test_sql_equivalence import ROOTS
+from tremora.operators import clusters
 from tremora.operators.aftershocks import located_events
 from tremora.operators.clusters import quake_clusters
 from tremora.operators.effect import quake_effect
@@ -78,6 +79,25 @@ def test_clusters_of_dense_swarms_and_odd_magnitudes(spark):
     assert set(clusters_of(catalog.union(endless)).values()) == {("huge", 901)}
 
 
+def test_clusters_across_regions_pass_on_few_links(spark, monkeypatch):
+    """1,500 earthquakes with about 14 links each, the stronger ones reaching over many regions."""
+    passed_on = []
+    components = clusters.components
+    monkeypatch.setattr(clusters, "components", lambda links: passed_on.append(links.distinct().count()) or components(links))
+    monkeypatch.setattr(clusters, "REGION", 100, raising=False)
+    monkeypatch.setattr(clusters, "PAIRS", 500, raising=False)
+    rng = np.random.default_rng(8)
+    rows = []
+    for n, (x, y, day) in enumerate(rng.uniform(size=(1500, 3))):
+        time = dt.datetime(1999, 12, 1) + dt.timedelta(days=100 * float(day))
+        lon = 179 + 1.8 * float(x)
+        rows.append((n, f"e{n}", None, f"{time:%Y-%m-%dT%H:%M:%S}Z", str(1.8 * float(y)), str(lon - 360 if lon > 180 else lon),
+                     "5.5" if n % 500 == 0 else "3" if n % 3 else "0.5", None))
+    catalog = spark.createDataFrame(rows, CATALOG)
+    assert clusters_of(catalog) == plain_clusters(located_events(catalog).collect())
+    assert 0 < passed_on[0] < len(rows) / 2
+
+
 def test_nearest_names_equal_plain_search(spark):
     rng = np.random.default_rng(6)
     turn = lambda n: [(float(a), float(b)) for a, b in zip(np.arcsin(rng.uniform(-1, 1, n)), rng.uniform(-math.pi, math.pi, n))]

@@ -4,80 +4,179 @@ Every earthquake has a window in space and time that grows with its magnitude (G
 1974). Two earthquakes are linked when they lie within the window of the stronger one, and chains of
 links make a cluster.
 
-A swarm of thousands of earthquakes would have millions of links. Those within a cell that is small
-enough for all its earthquakes to be linked anyway are never formed: the cell gets one label. Only
-links between labels are searched, and each pair of labels is kept once.
+Space and time are cut into regions of about equally many earthquakes. Each earthquake is sent to its
+own region, and a copy to every other that its window reaches into, so a link is found where the weaker
+one is. Regions are clustered by themselves; earthquakes that were copied then tell which clusters of
+different regions are one. Links never leave their region: a swarm of thousands has millions.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremora.functions import sphere
+from tremora.functions.sphere import EARTH_RADIUS_KM
 from tremora.operators.aftershocks import DAY, located_events
 from tremora.operators.components import components
 from tremora.workspace import stored
 
 #: The magnitude from which windows last longer at a slower rate.
 LONG_WINDOWS = 6.5
-#: Levels are whole magnitudes. From the last one on, a window covers the whole Earth.
-LAST_LEVEL = 27
-#: Up to this level an arc is less than 1% longer than its chord.
-LAST_CELL_LEVEL = 19
-#: Larger than any distance on the Earth, and than any time between two valid dates, in days.
-ANYWHERE_KM, ANYTIME_DAYS = 1e5, 5e6
-CELL = ["level", "x", "y", "z", "period"]
+#: A window of this magnitude holds the whole Earth and all valid dates.
+EVERYTHING = 130.0
+#: Earthquakes of a region, about, and of the sample that places the cuts between regions.
+REGION, SAMPLED = 40_000, 100_000
+#: Pairs that are compared at once.
+PAIRS = 1_000_000
 
+_EVENT = "id string, mag double, at long, lat double, lon double"
 
-def window_km(mag: Column) -> Column:
-    return F.pow(F.lit(10.0), 0.1238 * mag + 0.983)
 
+def windows(mag: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Kilometres and days that the windows of magnitudes reach."""
+    mag = np.minimum(mag, EVERYTHING)
+    return 10 ** (0.1238 * mag + 0.983), 10 ** np.where(mag >= LONG_WINDOWS, 0.032 * mag + 2.7389, 0.5409 * mag - 0.547)
 
-def window_days(mag: Column) -> Column:
-    return F.pow(F.lit(10.0), F.when(mag >= LONG_WINDOWS, 0.032 * mag + 2.7389).otherwise(0.5409 * mag - 0.547))
 
+def _points(lat: np.ndarray, lon: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Rows of x, y and z in km from the Earth's centre, and the time in days."""
+    return np.stack([EARTH_RADIUS_KM * np.cos(lat) * np.cos(lon), EARTH_RADIUS_KM * np.cos(lat) * np.sin(lon),
+                     EARTH_RADIUS_KM * np.sin(lat), at / DAY], axis=1)
 
-def _largest_window(level: Column) -> tuple[Column, Column]:
-    """Kilometres and days that no window of a magnitude between ``level`` and the next level exceeds."""
-    last = level == LAST_LEVEL
-    longest = F.greatest(window_days(level + 1), F.when(level == int(LONG_WINDOWS), 10 ** (0.5409 * LONG_WINDOWS - 0.547)))
-    return (F.when(last, ANYWHERE_KM).otherwise(window_km(level + 1) * 1.0001),
-            F.when(last, ANYTIME_DAYS).otherwise(longest * 1.0001))
 
+def _reach(mag: np.ndarray) -> np.ndarray:
+    """How far windows extend along each axis of ``_points``, with a margin for rounding."""
+    km, days = windows(mag)
+    return np.stack([km, km, km, days], axis=-1) * 1.0001 + 1e-6
 
-def _cell_labels(events: DataFrame, levels: list[int]) -> DataFrame:
-    """``id`` and ``label``: earthquakes with the same label are all in one cluster.
 
-    Cells of a level fit into the window of its magnitude. One earthquake that strong links all of its cell.
+def _cuts(points: np.ndarray, mag: np.ndarray, most: float, numbers: Iterator[int]) -> tuple | int:
+    """Regions with at most ``most`` of the points: the number of one, or an axis, a place on it and what is on both sides.
+
+    The axis is the one along which the points spread over most windows. Where these are few, cuts
+    would only make copies.
     """
-    level = F.col("level")
-    side = window_km(level) * 0.99 / math.sqrt(3)
-    cells = events.select("id", "mag", "at", *"xyz", F.explode(F.lit(levels)).alias("level")).select(
-        "id", "mag", "level", *[F.floor(F.col(c) / side).alias(c) for c in "xyz"],
-        F.floor(F.col("at") / (window_days(level) * DAY)).alias("period"))
-    linked = cells.groupBy(*CELL).agg(F.max("mag").alias("strongest"), F.min("id").alias("label")).where(F.col("strongest") >= level)
-    return cells.select("id", *CELL).join(linked, CELL).groupBy("id").agg(F.max_by("label", "level").alias("label"))
-
-
-def _label_links(events: DataFrame, levels: list[int]) -> DataFrame:
-    """Pairs of labels ``a`` and ``b`` of which two earthquakes are linked."""
-    km, days = _largest_window(F.col("level"))
-    cube, period = (lambda c: F.floor(c / (2 * km))), (lambda at: F.floor(at / (2 * days * DAY)))
-    others = events.withColumn("level", F.explode(F.filter(F.lit(levels), lambda l: l >= F.col("own_level"))))
-    others = others.select("label", "mag", "at", "lat", "lon", "level", *[cube(F.col(c)).alias(c) for c in "xyz"], period(F.col("at")).alias("period"))
-    searching = events.withColumn("level", F.col("own_level"))
-    for name in "xyz":
-        searching = searching.withColumn(name, F.explode(F.sequence(cube(F.col(name) - km), cube(F.col(name) + km))))
-    searching = searching.withColumn(
-        "period", F.explode(F.sequence(period(F.col("at") - days * DAY), period(F.col("at") + days * DAY))))
-    return searching.alias("q").join(others.alias("f"), CELL).where(
-        (F.col("q.label") != F.col("f.label")) & (F.col("f.mag") <= F.col("q.mag"))
-        & (F.abs(F.col("f.at") - F.col("q.at")) <= window_days(F.col("q.mag")) * DAY)
-        & (sphere.distance_km("q", "f") <= window_km(F.col("q.mag")))
-    ).select(F.least("q.label", "f.label").alias("a"), F.greatest("q.label", "f.label").alias("b")).distinct()
+    if len(points) > most:
+        low, high = points.min(axis=0), points.max(axis=0)
+        spread = (high - low) / _reach(np.median(mag))
+        axis = int(spread.argmax())
+        if spread[axis] > 4:
+            place = (low[axis] + high[axis]) / 2
+            below = points[:, axis] < place
+            return axis, place, _cuts(points[below], mag[below], most, numbers), _cuts(points[~below], mag[~below], most, numbers)
+    return next(numbers)
+
+
+def _regions(cuts: tuple | int, low: np.ndarray, high: np.ndarray, rows: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each region with those of the ``rows`` whose box from ``low`` to ``high`` touches it."""
+    if isinstance(cuts, int):
+        yield cuts, rows
+        return
+    axis, place, below, above = cuts
+    yield from _regions(below, low, high, rows[low[rows, axis] < place])
+    yield from _regions(above, low, high, rows[high[rows, axis] >= place])
+
+
+def _in_regions(events: DataFrame) -> DataFrame:
+    """``events`` once for each ``region`` that their windows touch: ``home`` is their own, ``shared`` if there are others."""
+    every = max(1, events.count() // SAMPLED)
+    sample = events.where(F.pmod(F.xxhash64("id"), F.lit(every)) == 0).select("mag", "at", "lat", "lon").toPandas()  # about SAMPLED rows
+    mag, at, lat, lon = (sample[c].to_numpy() for c in sample)
+    cuts = _cuts(_points(lat, lon, at), mag, REGION / every, itertools.count())
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            mag, at, lat, lon = (c.to_numpy() for c in batch.columns[1:])
+            points, reach, everyone = _points(lat, lon, at), _reach(mag), np.arange(len(mag))
+            own = np.empty(len(mag), np.int64)
+            for region, rows in _regions(cuts, points, points, everyone):
+                own[rows] = region
+            touched = list(_regions(cuts, points - reach, points + reach, everyone))
+            rows = np.concatenate([r for _, r in touched])
+            region = np.repeat([n for n, _ in touched], [len(r) for _, r in touched])
+            shared = np.bincount(rows, minlength=len(mag)) > 1
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(region), pa.array(own[rows] == region), pa.array(shared[rows]), *[c.take(pa.array(rows)) for c in batch.columns]],
+                names=["region", "home", "shared", *batch.schema.names])
+
+    return events.mapInArrow(send, f"region long, home boolean, shared boolean, {_EVENT}")
+
+
+def _join(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after rows ``a`` are linked to rows ``b``. A label is the first row of its cluster."""
+    while True:
+        a, b = label[a], label[b]
+        apart = a != b
+        if not apart.any():
+            return label
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label != label[label]).any():
+            label = label[label]
+
+
+def _candidates(points: np.ndarray, q: np.ndarray, f: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, ...]:
+    """``f`` in an order by place and time, and ranges ``start`` to ``end`` of it that the windows of rows ``who`` of ``q`` touch."""
+    side = max(float(reach[:, 0].max()), 1.0)
+    cell = lambda rows: (np.floor(points[rows, :3] / side).astype(np.int64) + 8192) @ np.array([1 << 28, 1 << 14, 1])
+    second = lambda days: np.floor((np.clip(days, first, last) - first) * 86400).astype(np.int64)
+    first, last = points[f, 3].min(), points[f, 3].max()
+    span = int(second(last)) + 1
+    cells, rank = np.unique(cell(f), return_inverse=True)
+    keys = rank * span + second(points[f, 3])
+    order = np.argsort(keys)
+    keys, searched, days = keys[order], cell(q), points[q, 3]
+    low, high = second(days - reach[:, 3]), second(days + reach[:, 3])
+    found = []
+    for x, y, z in itertools.product((-1, 0, 1), repeat=3):
+        wanted = searched + (x << 28) + (y << 14) + z
+        at = np.minimum(np.searchsorted(cells, wanted), len(cells) - 1)
+        who = np.flatnonzero(cells[at] == wanted)
+        base = at[who] * span
+        found.append((who, np.searchsorted(keys, base + low[who]), np.searchsorted(keys, base + high[who], "right")))
+    return f[order], *map(np.concatenate, zip(*found, strict=True))
+
+
+def _clustered(region: pa.Table) -> pa.Table:
+    """The earthquakes of a region with the ``label`` of their cluster in it; copies only if they are linked there."""
+    number, home, mag, at, lat, lon = (region[c].to_numpy() for c in ("region", "home", "mag", "at", "lat", "lon"))
+    points, reach, label = _points(lat, lon, at), _reach(mag), np.arange(len(mag))
+    km, days = windows(mag)
+    chord = np.where(km < math.pi * EARTH_RADIUS_KM, 2 * EARTH_RADIUS_KM * np.sin(np.minimum(km / (2 * EARTH_RADIUS_KM), math.pi / 2)), np.inf)
+    level = np.floor(np.clip(mag, 0, EVERYTHING))
+    for own in np.unique(level)[::-1]:
+        q, f = np.flatnonzero(level == own), np.flatnonzero(home & (level <= own))
+        if not len(f):
+            continue
+        f, who, start, end = _candidates(points, q, f, reach[q])
+        who = q[who]
+        while True:
+            # Those that are in the same cluster already are passed over, however many follow one another.
+            labels = label[f]
+            runs = np.flatnonzero(np.append(labels[1:] != labels[:-1], True)) + 1
+            after = np.append(np.repeat(runs, np.diff(runs, prepend=0)), 0)
+            known = np.append(labels, -1)[start] == label[who]
+            start = np.where(known, after[start], start)
+            left = start < end
+            who, start, end = who[left], start[left], end[left]
+            if not len(who):
+                break
+            n = np.minimum(end - start, max(1, PAIRS // len(who)))
+            a = np.repeat(who, n)
+            b = f[np.repeat(start - np.cumsum(n) + n, n) + np.arange(len(a))]
+            near = (mag[b] <= mag[a]) & (np.abs(at[b] - at[a]) <= days[a] * DAY)
+            a, b = a[near], b[near]
+            near = ((points[a, :3] - points[b, :3]) ** 2).sum(axis=1) <= chord[a] ** 2
+            label = _join(label, a[near], b[near])
+            start = start + n
+    kept = home | (np.bincount(label, minlength=len(label))[label] > 1)
+    return region.select(["id", "mag", "at", "home", "shared"]).append_column("label", pa.array((number << 32) + label)).filter(pa.array(kept))
 
 
 def quake_clusters(catalog: DataFrame) -> DataFrame:
@@ -86,18 +185,14 @@ def quake_clusters(catalog: DataFrame) -> DataFrame:
     The main shock is the strongest of its cluster; ties go to the earliest, then to the first id. An
     event without any link is a cluster of its own.
     """
-    located = located_events(catalog)
-    own_level = F.floor(F.least(F.greatest("mag", F.lit(0.0)), F.lit(float(LAST_LEVEL)))).cast("int")
-    events = stored(located.select(
-        "id", "mag", "lat", "lon", F.unix_micros("instant").alias("at"), own_level.alias("own_level"),
-        *[c.alias(name) for name, c in sphere.in_space(F.col("lat"), F.col("lon")).items()]), "located")
-    levels = sorted(r[0] for r in events.select("own_level").distinct().collect())  # LAST_LEVEL + 1 numbers at most
-    if not levels:
-        return events.select("id", F.col("id").alias("main_id"), F.lit(0).cast("long").alias("num_quakes"))
-    labels = _cell_labels(events, [level for level in levels if level <= LAST_CELL_LEVEL])
-    labelled = stored(events.join(labels, "id", "left").withColumn("label", F.coalesce("label", "id")), "labelled")
-    joined = components(_label_links(labelled, levels)).withColumnRenamed("id", "label")
-    clustered = labelled.join(joined, "label", "left").select("id", "mag", "at", F.coalesce("component", "label").alias("cluster"))
-    mains = clustered.groupBy("cluster").agg(
-        F.min_by("id", F.struct(-F.col("mag"), "at", "id")).alias("main_id"), F.count("*").alias("num_quakes"))
-    return clustered.join(mains, "cluster").select("id", "main_id", "num_quakes")
+    events = stored(located_events(catalog).select("id", "mag", F.unix_micros("instant").alias("at"), "lat", "lon"), "located")
+    labelled = stored(_in_regions(events).groupBy("region").applyInArrow(
+        _clustered, "id string, mag double, at long, home boolean, shared boolean, label long"), "labelled")
+    met = labelled.where("shared").groupBy("id").agg(F.collect_set("label").alias("labels"))
+    joined = components(met.select(F.array_min("labels").alias("a"), F.explode("labels").alias("b"))).withColumnRenamed("id", "label")
+    own = labelled.where("home")
+    parts = own.groupBy("label").agg(F.min(F.struct((-F.col("mag")).alias("weakness"), "at", "id")).alias("main"), F.count("*").alias("n"))
+    parts = parts.join(joined, "label", "left").withColumn("cluster", F.coalesce("component", "label"))
+    clusters = parts.groupBy("cluster").agg(F.min("main").alias("main"), F.sum("n").alias("num_quakes"))
+    mains = parts.select("label", "cluster").join(clusters, "cluster").select("label", F.col("main.id").alias("main_id"), "num_quakes")
+    return own.select("id", "label").join(mains, "label").select("id", "main_id", "num_quakes")
