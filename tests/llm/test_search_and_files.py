@@ -55,6 +55,17 @@ def test_token_files_round_trip(spark, tokenizer, monkeypatch, block, remembered
     assert [r.start for r in got] == np.cumsum([0, *map(len, ids)])[:-1].tolist()
 
 
+def test_new_words_reach_the_tokenizer_in_small_texts(tokenizer, monkeypatch):
+    """The library's memory grows with the text that it encodes at once. Words are invented for the test."""
+    encoder, sizes = token_files.WordEncoder(tokenizer), []
+    plain = encoder._ids
+    text = " ".join(f"w{n * 7919:x}" for n in range(20_000))
+    want = plain([text])[0]
+    monkeypatch.setattr(encoder, "_ids", lambda texts: sizes.extend(map(len, texts)) or plain(texts))
+    assert encoder.encode([text])[0].tobytes() == want
+    assert max(sizes) < len(text) / 5
+
+
 def test_token_files_of_no_documents(spark, tokenizer):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/files"

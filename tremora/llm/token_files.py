@@ -35,6 +35,8 @@ BLOCK, STRIDE = 65_536, 128
 LONGEST = 18
 #: Bytes that a task spends on remembered words, about.
 REMEMBERED = 64_000_000
+#: Words that are encoded as one text. The library keeps some hundred bytes a character until it is done.
+PACKED = 2_000
 
 #: White space on both sides of a space: elsewhere a space always starts a piece, so texts can be cut there.
 _SPACE = r"[\x{09}-\x{0D}\x{1C}-\x{1F}\x{85}\pZ]"
@@ -65,13 +67,15 @@ class WordEncoder:
         new = [w for w in words if w not in self.known]
         plain = [w for w in new if w and not w[0].isspace()]
         odd = [w for w in new if not w or w[0].isspace()]
-        packed = self._ids(["".join([" " + w for w in plain])])[0]
-        starts = (4 * np.flatnonzero(self.opens[np.frombuffer(packed, "<u4")])).tolist()
-        found = dict(zip(plain, [packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)], strict=False)], strict=True))
-        found.update(zip(odd, self._ids([" " + w for w in odd]), strict=True))
+        found = dict(zip(odd, self._ids([" " + w for w in odd]), strict=True))
+        for first in range(0, len(plain), PACKED):
+            some = plain[first : first + PACKED]
+            packed = self._ids(["".join([" " + w for w in some])])[0]
+            starts = (4 * np.flatnonzero(self.opens[np.frombuffer(packed, "<u4")])).tolist()
+            found.update(zip(some, [packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)], strict=False)], strict=True))
         if self.room > 0:  # frequent words come early
             self.known |= found
-            self.room -= len(packed) + sum(map(len, plain)) + 200 * len(new)
+            self.room -= sum(map(len, found.values())) + sum(map(len, new)) + 200 * len(new)
         return [self.known.get(w) or found[w] for w in words]
 
     def encode(self, texts: list[str | None]) -> list[np.ndarray]:
