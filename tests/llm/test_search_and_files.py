@@ -66,6 +66,49 @@ def test_new_words_reach_the_tokenizer_in_small_texts(tokenizer, monkeypatch):
     assert max(sizes) < len(text) / 5
 
 
+def test_words_with_other_marks_are_not_encoded_again(tokenizer):
+    """The tokenizer takes most of the time, so it gets a word once, whatever marks follow. Words are invented for the test."""
+
+    class Counting:
+        def __init__(self, inner):
+            self.inner, self.model = inner, self
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+        def tokenize(self, text):
+            given.append(text)
+            return self.inner.model.tokenize(text)
+
+    encoder, given = token_files.WordEncoder(tokenizer), []
+    words = ["".join(random.Random(n).choices("aeiourstné", k=9)) for n in range(300)]
+    text = " ".join(w + mark for mark in ("", ",", ".", "!!", ";", ").", ".\nThen", ":") for w in words)
+    want = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    encoder.tokenizer = Counting(encoder.tokenizer)
+    assert encoder.encode([text])[0].tolist() == want
+    assert sum(map(len, given)) < len(text) / 4
+
+
+@pytest.mark.parametrize("pattern", [None, r"[^\r\n\p{L}\p{N}]?\p{L}+|\p{N}| ?[^\s\p{L}\p{N}]+[\r\n]*|\s+(?!\S)|\s+"])
+def test_any_text_is_encoded_as_the_tokenizer_does(tokenizer, pattern):
+    """Texts are strung together at random for the test; ``pattern`` cuts them in another way."""
+    from tokenizers import Regex, Tokenizer, pre_tokenizers
+
+    known = Tokenizer.from_str(tokenizer)
+    if pattern:
+        known.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.Split(Regex(pattern), "isolated"), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+    encoder = token_files.WordEncoder(known.to_str())
+    known.encode_special_tokens = True
+    parts = ["a", "The", "Éa", "×", "'", "'s", "'ll", ",", ".", "!!", "<|endoftext|>", "\n", "\n\n", "\t", "\r\n", "  ", "\u00a0",
+             "\x85", "\x00", "1", "23", "²", "中文", "ʰ", "e\u0301", "_", "~", "\\", "\u200b", "😀", "Ġ", "Ā", *[" "] * 12]
+    rng = random.Random(3)
+    for _ in range(3):  # later texts find words that are known already
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(1000)]
+        assert [ids.tolist() for ids in encoder.encode(texts)] == [e.ids for e in known.encode_batch(texts, add_special_tokens=False)]
+
+
 def test_token_files_of_no_documents(spark, tokenizer):
     docs = spark.createDataFrame([], "doc_id long, text string")
     path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/files"
